@@ -1,0 +1,84 @@
+"""Attaching per-group results to every row of a skewed table.
+
+A per-group aggregate is skew-safe on its own: Spark combines partial
+aggregates on the map side, so a group holding a third of all rows costs a
+few rows of shuffle. Joining the result back to the rows is not: a plain
+shuffle join sends every row of the hot group to one task.
+
+``attach_group_stats`` splits the work. Groups holding at least ``hot_share``
+of all rows are hot; there are at most ``1 / hot_share`` of them, so their
+keys form a table of proven size that is broadcast. Rows of hot groups get a
+salt in ``[0, salt_buckets)`` and the hot groups' statistics are replicated
+once per salt, so the hot group spreads over ``salt_buckets`` tasks in the one
+shuffle join; cold groups join as usual with salt 0.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracelens.operators.schema import quoted
+
+DEFAULT_HOT_SHARE = 0.001
+DEFAULT_SALT_BUCKETS = 64
+
+
+def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Rename the key columns to ``<prefix><i>`` so joins refer to them unambiguously."""
+    mapping = {k: f"{prefix}{i}" for i, k in enumerate(keys)}
+    return df.select(*[F.col(quoted(c)).alias(mapping.get(c, c)) for c in df.columns])
+
+
+def _keys_match(keys: Sequence[str], prefix: str):
+    conds = [F.col(quoted(k)).eqNullSafe(F.col(f"{prefix}{i}")) for i, k in enumerate(keys)]
+    return reduce(lambda a, b: a & b, conds)
+
+
+def hot_groups(stats: DataFrame, keys: Sequence[str], count_col: str,
+               hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Keys of groups holding at least ``hot_share`` of all rows (at most ``1/hot_share`` rows).
+
+    ``stats`` should be persisted by the caller: this reads it once to find
+    the total and once to collect the hot keys.
+    """
+    total = stats.agg(F.sum(F.col(quoted(count_col)))).first()[0] or 0
+    limit = max(2, math.ceil(total * hot_share))
+    return stats.where(F.col(quoted(count_col)) >= limit).select(*[F.col(quoted(k)) for k in keys])
+
+
+def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], count_col: str,
+                       hot_share: float = DEFAULT_HOT_SHARE,
+                       salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                       salt_source: Sequence[str] | None = None) -> DataFrame:
+    """Inner-join each row to its group's statistics, salting hot groups.
+
+    ``stats`` has one row per group with the ``keys`` and a row count
+    ``count_col``; its other columns are attached to the rows. Keys compare
+    null-safely. ``salt_source`` names the row columns hashed into the salt
+    (default: all row columns).
+    """
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = F.broadcast(_renamed(hot_groups(stats, keys, count_col, hot_share), keys, "_hk")
+                      .withColumn("_hot", F.lit(True)))
+    hot_names = [f"_hk{i}" for i in range(len(keys))]
+
+    def flag(df: DataFrame) -> DataFrame:
+        joined = df.join(hot, _keys_match(keys, "_hk"), "left").drop(*hot_names)
+        return joined.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+
+    salt_cols = [F.col(quoted(c)) for c in (salt_source or rows.columns)]
+    flagged_rows = flag(rows).withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)))
+    flagged_stats = flag(stats).withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                           .otherwise(F.array(F.lit(0)))))
+    right = _renamed(flagged_stats.drop("_hot"), keys, "_sk").withColumnRenamed("_salt", "_ssalt")
+    joined = flagged_rows.join(right, _keys_match(keys, "_sk") & (F.col("_salt") == F.col("_ssalt")), "inner")
+    stat_cols = [c for c in stats.columns if c not in set(keys)]
+    return joined.select(*[F.col(quoted(c)) for c in rows.columns], *[F.col(quoted(c)) for c in stat_cols])
