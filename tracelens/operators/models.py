@@ -66,13 +66,24 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str = "label", *
     The defaults are the trace model's: no intercept, no penalty, 10
     iterations, tolerance 1e-6. ``label`` must hold 0/1 values.
     """
-    lr = LogisticRegression(featuresCol=FEATURES_VECTOR, labelCol=label, family="binomial",
+    vectors = assemble(df.select(*[col(c) for c in features], col(label),
+                                 *([col(weight_col)] if weight_col else [])), features)
+    return fit_logistic_vectors(vectors, label, max_iter=max_iter, fit_intercept=fit_intercept,
+                                reg_param=reg_param, elastic_net=elastic_net,
+                                standardization=standardization, tol=tol, weight_col=weight_col)
+
+
+def fit_logistic_vectors(df: DataFrame, label: str = "label", vector: str = FEATURES_VECTOR, *,
+                         max_iter: int = 10, fit_intercept: bool = False, reg_param: float = 0.0,
+                         elastic_net: float = 0.0, standardization: bool = True, tol: float = 1e-6,
+                         weight_col: str | None = None) -> LogisticRegressionModel:
+    """``fit_logistic`` over an existing vector column."""
+    lr = LogisticRegression(featuresCol=vector, labelCol=label, family="binomial",
                             maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
                             fitIntercept=fit_intercept, standardization=standardization, tol=tol)
     if weight_col is not None:
         lr.setWeightCol(weight_col)
-    return lr.fit(assemble(df.select(*[col(c) for c in features], col(label),
-                                     *([col(weight_col)] if weight_col else [])), features))
+    return lr.fit(df)
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str, *,

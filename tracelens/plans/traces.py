@@ -260,18 +260,20 @@ class TraceModelRun:
 
 
 def labelled_feature_table(filled: DataFrame, features: Sequence[str], train_fraction: float,
-                           label: str = LABEL) -> DataFrame:
+                           label: str = LABEL, key: Sequence[str] = (SOURCE, INDEX)) -> DataFrame:
     """Labelled rows with ``label`` as double and the keyed ``is_train`` flag."""
-    drawn = with_draw(filled.where(col(label).isNotNull()), [SOURCE, INDEX], SEED)
-    return drawn.select(SOURCE, INDEX, col(label).cast("double").alias("label"),
+    drawn = with_draw(filled.where(col(label).isNotNull()), list(key), SEED)
+    return drawn.select(*[col(k) for k in key], col(label).cast("double").alias("label"),
                         (F.col("u") < F.lit(train_fraction)).alias("is_train"),
                         *[col(f) for f in features])
 
 
 def fit_trace_model(filled: DataFrame, features: Sequence[str], *, train_fraction: float = 0.7,
-                    max_iter: int = 10, fit_intercept: bool = False) -> TraceModelRun:
+                    max_iter: int = 10, fit_intercept: bool = False,
+                    key: Sequence[str] = (SOURCE, INDEX)) -> TraceModelRun:
     """Persist the labelled feature table, fit on its training part once."""
-    table = labelled_feature_table(filled, features, train_fraction).persist(StorageLevel.MEMORY_AND_DISK)
+    table = labelled_feature_table(filled, features, train_fraction, key=key) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_logistic(table.where(F.col("is_train")), features, "label",
                          max_iter=max_iter, fit_intercept=fit_intercept)
     return TraceModelRun(list(features), table, model, weights_of(model, features))
