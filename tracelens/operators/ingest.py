@@ -97,15 +97,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
                                           F.count(F.lit(1)).alias("_lines"))
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
-    """Earliest deliveries with their file's header and a verdict.
+def judge(with_header: DataFrame) -> DataFrame:
+    """Give each line (with its file's ``header`` text) a verdict.
 
     Adds ``fields``, ``names``, ``is_header`` and ``reason`` (null for a
-    valid data line).
+    valid data line or a repeated header).
     """
-    firsts = earliest_deliveries(lines)
-    with_header = attach_group_stats(firsts, file_headers(firsts), ["file_name"], "_lines",
-                                     salt_source=["file_name", "line_no"])
     fields = clean_fields(F.col("line"))
     hfields = clean_fields(F.col("header"))
     staged = with_header.select("*", fields.alias("fields"), hfields.alias("_hfields"))
@@ -125,6 +122,24 @@ def judged_lines(lines: DataFrame) -> DataFrame:
                          names.alias("names"), is_header.alias("is_header"), reason.alias("reason"))
 
 
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Attach each file's ``header`` to its lines (files without one are dropped).
+
+    ``headers`` has one row per file. Line counts per file decide which files
+    are hot; their lines are salted across tasks by ``attach_group_stats``.
+    """
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+    stats = counts.join(headers.select("file_name", "header"), "file_name")
+    return attach_group_stats(lines, stats, ["file_name"], "_lines", salt_source=["file_name", "line_no"]) \
+        .drop("_lines")
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Earliest deliveries of every line, judged against their file's header."""
+    firsts = earliest_deliveries(lines)
+    return judge(with_headers(firsts, file_headers(firsts)))
+
+
 def quarantine(judged: DataFrame) -> DataFrame:
     """Bad lines: ``file_name, line_no, reason, line`` (raw text)."""
     return judged.where(~F.col("is_header") & F.col("reason").isNotNull()) \
