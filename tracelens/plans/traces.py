@@ -99,16 +99,21 @@ def trace_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.column_means(merged, merged.columns)
 
 
+def _key_label_first(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    return df.select(SOURCE, INDEX, col(LABEL), *[col(f) for f in features])
+
+
 def trace_impute_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged traces with feature gaps (null, NaN, absent) set to 0; label untouched."""
-    filled, _ = zero_filled(spark, data_dir)
-    return filled
+    filled, features = zero_filled(spark, data_dir)
+    return _key_label_first(filled, features)
 
 
 def trace_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged traces with feature gaps set to the column mean (truncated in integer columns)."""
     merged = merged_traces(spark, data_dir)
-    return impute.fill_mean(merged, feature_columns(merged))
+    features = feature_columns(merged)
+    return _key_label_first(impute.fill_mean(merged, features), features)
 
 
 def merged_trace_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
