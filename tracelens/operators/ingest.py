@@ -28,7 +28,7 @@ holding a large share of all lines is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
@@ -97,19 +97,30 @@ def file_headers(lines: DataFrame) -> DataFrame:
                                           F.count(F.lit(1)).alias("_lines"))
 
 
-def judge(with_header: DataFrame) -> DataFrame:
-    """Give each line (with its file's ``header`` text) a verdict.
-
-    Adds ``fields``, ``names``, ``is_header`` and ``reason`` (null for a
-    valid data line or a repeated header).
-    """
-    fields = clean_fields(F.col("line"))
+def header_layout(headers: DataFrame) -> DataFrame:
+    """Per file, everything parsing needs from its ``header`` text, computed once per
+    file: cleaned header fields, which columns hold decimals, and for every
+    output column the 1-based position of its field in a data line (0 when
+    the file lacks it; a repeated name keeps its first position)."""
     hfields = clean_fields(F.col("header"))
-    staged = with_header.select("*", fields.alias("fields"), hfields.alias("_hfields"))
+    with_fields = headers.select("*", hfields.alias("_hfields"))
     names = header_names(F.col("_hfields"))
-    is_decimal_col = F.transform(names, lambda n: n.isin(*DECIMAL_COLUMNS))
+    layout = with_fields.select("*", names.alias("_names"))
+    return layout.select(
+        "*", F.transform("_names", lambda n: n.isin(*DECIMAL_COLUMNS)).alias("_decimal"),
+        *[(F.array_position("_names", F.lit(c)) + F.when(F.array_contains("_names", F.lit(c)), 1).otherwise(0))
+          .cast("int").alias(f"_p_{c}") for c in (LABEL, *COUNTERS)]).drop("_names")
+
+
+def judge(with_layout: DataFrame) -> DataFrame:
+    """Give each line (with its file's ``header_layout`` columns) a verdict.
+
+    Adds ``fields``, ``is_header`` and ``reason`` (null for a valid data line
+    or a repeated header); keeps the layout's position columns.
+    """
+    staged = with_layout.select("*", clean_fields(F.col("line")).alias("fields"))
     values = F.slice(F.col("fields"), 2, 1 << 30)
-    value_ok = F.zip_with(values, is_decimal_col, lambda f, d: _is_null_token(f) | F.when(d, _decimal_ok(f))
+    value_ok = F.zip_with(values, F.col("_decimal"), lambda f, d: _is_null_token(f) | F.when(d, _decimal_ok(f))
                           .otherwise(f.rlike(INTEGER_PATTERN)))
     row_no_ok = F.col("fields")[0].rlike(INTEGER_PATTERN)
     is_header = F.col("fields") == F.col("_hfields")
@@ -118,18 +129,20 @@ def judge(with_header: DataFrame) -> DataFrame:
     reason = (F.when(is_header, F.lit(None).cast("string"))
                .when(~count_ok, F.lit("field_count"))
                .when(~all_ok, F.lit("not_numeric")))
+    positions = [f"_p_{c}" for c in (LABEL, *COUNTERS)]
     return staged.select("file_name", "line_no", "captured_at", "landed_at", "line", "header", "fields",
-                         names.alias("names"), is_header.alias("is_header"), reason.alias("reason"))
+                         *positions, is_header.alias("is_header"), reason.alias("reason"))
 
 
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Attach each file's ``header`` to its lines (files without one are dropped).
+    """Attach each file's header layout to its lines (files without a header are dropped).
 
-    ``headers`` has one row per file. Line counts per file decide which files
-    are hot; their lines are salted across tasks by ``attach_group_stats``.
+    ``headers`` has one row per file (``file_name, header``). Line counts per
+    file decide which files are hot; their lines are salted across tasks by
+    ``attach_group_stats``.
     """
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-    stats = counts.join(headers.select("file_name", "header"), "file_name")
+    stats = header_layout(counts.join(headers.select("file_name", "header"), "file_name"))
     return attach_group_stats(lines, stats, ["file_name"], "_lines", salt_source=["file_name", "line_no"]) \
         .drop("_lines")
 
@@ -137,7 +150,7 @@ def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Earliest deliveries of every line, judged against their file's header."""
     firsts = earliest_deliveries(lines)
-    return judge(with_headers(firsts, file_headers(firsts)))
+    return judge(with_headers(firsts, file_headers(lines)))
 
 
 def quarantine(judged: DataFrame) -> DataFrame:
@@ -147,19 +160,23 @@ def quarantine(judged: DataFrame) -> DataFrame:
 
 
 def typed_rows(judged: DataFrame, keep_captured: bool = False) -> DataFrame:
-    """Valid data lines as typed trace rows, one per (file_name, row_no), earliest landed."""
+    """Valid data lines as typed trace rows, one per (file_name, row_no), earliest landed.
+
+    Every output column is one positional lookup, at the position its file's
+    layout gives.
+    """
     valid = judged.where(~F.col("is_header") & F.col("reason").isNull())
 
     def value(name: str) -> Column:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        text = F.when(pos > 0, F.try_element_at(F.col("fields"), (pos + 1).cast("int")))
+        pos = F.col(f"_p_{name}")
+        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         return F.when(_is_null_token(text), F.lit(None)).otherwise(text).try_cast(column_type(name)).alias(name)
 
     rows = valid.select("file_name", F.col("fields")[0].cast("bigint").alias("row_no"), value(LABEL),
                         *[value(c) for c in COUNTERS], "landed_at", "captured_at", "line_no")
     payload = [LABEL, *COUNTERS, "landed_at", "captured_at"]
-    pick = F.min_by(F.struct(*payload), F.struct("landed_at", "line_no"))
-    out = rows.groupBy("file_name", "row_no").agg(pick.alias("_r")).select("file_name", "row_no", "_r.*")
+    first = F.row_number().over(Window.partitionBy("file_name", "row_no").orderBy("landed_at", "line_no"))
+    out = rows.withColumn("_first", first).where(F.col("_first") == 1).select("file_name", "row_no", *payload)
     return out if keep_captured else out.drop("captured_at")
 
 

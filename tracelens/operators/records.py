@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tracelens.functions.numeric import DECIMAL_PATTERN
 from tracelens.operators.text import split_literal
 
+# One LIBSVM ``index:value`` pair: a 1-based integer index and a decimal value.
+LIBSVM_PAIR_PATTERN = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def is_decimal(c: Column) -> Column:
     """True where the text is a plain decimal number (no spaces)."""
@@ -71,9 +74,7 @@ def libsvm_pairs(df: DataFrame, *, key: str = "line_no",
     lines whose label or pairs do not parse are rejected."""
     body = df.where((F.trim(F.col(line)) != F.lit("")) & ~F.col(line).startswith("#"))
     toks = body.select(F.col(key), F.col(line), F.split(F.trim(F.col(line)), " +", -1).alias("_t"))
-    pair_ok = F.forall(F.slice("_t", 2, 1 << 30),
-                       lambda t: F.coalesce(t.rlike(r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-                                            F.lit(False)))
+    pair_ok = F.forall(F.slice("_t", 2, 1 << 30), lambda t: F.coalesce(t.rlike(LIBSVM_PAIR_PATTERN), F.lit(False)))
     ok = is_decimal(F.col("_t")[0]) & F.when(F.size("_t") > 1, pair_ok).otherwise(F.lit(True))
     good = toks.where(ok)
     exploded = good.select(F.col(key), F.col("_t")[0].cast("double").alias("label"),
@@ -88,20 +89,32 @@ def libsvm_pairs(df: DataFrame, *, key: str = "line_no",
 
 def libsvm_vectors(df: DataFrame, n_features: int, *, key: str = "line_no", line: str = "line",
                    output: str = "features") -> DataFrame:
-    """Parsed LIBSVM lines as ``(key, label, <output> vector)`` without a shuffle:
-    each line's pairs become a map, read out over the ``n_features`` positions,
-    and the vector assembler stores the result sparsely when that is smaller."""
+    """Parsed LIBSVM lines as ``(key, label, <output> vector)`` without a shuffle.
+
+    Each line's ascending indexes become gaps between neighbours, and the
+    dense row is the concatenation of (gap zeros, value) segments padded to
+    ``n_features``. Every lambda sees only its own arguments, so each row's
+    tokens are split once (a lookup per position would rebuild the row's
+    pairs for every position). The vector assembler then stores the row
+    sparsely when that is smaller. Lines that are not valid LIBSVM
+    (unparsable, indexes not strictly ascending, or outside
+    ``1..n_features``) are left out; ``libsvm_pairs`` reports them.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import array_to_vector
 
     body = df.where((F.trim(F.col(line)) != F.lit("")) & ~F.col(line).startswith("#"))
     toks = body.select(F.col(key), F.split(F.trim(F.col(line)), " +", -1).alias("_t"))
-    entries = F.transform(F.slice("_t", 2, 1 << 30),
-                          lambda p: F.struct((F.split(p, ":")[0].cast("int") - 1).alias("k"),
-                                             F.split(p, ":")[1].cast("double").alias("v")))
-    as_map = F.map_from_entries(entries)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
-                        lambda i: F.coalesce(F.element_at(as_map, i), F.lit(0.0)))
-    rows = toks.select(F.col(key), F.col("_t")[0].cast("double").alias("label"),
-                       array_to_vector(dense).alias("_dense"))
+    pairs = F.slice("_t", 2, 1 << 30)
+    pair_ok = F.forall(pairs, lambda t: F.coalesce(t.rlike(LIBSVM_PAIR_PATTERN), F.lit(False)))
+    parsed = toks.where(is_decimal(F.col("_t")[0]) & pair_ok).select(
+        F.col(key), F.col("_t")[0].cast("double").alias("label"),
+        F.transform(pairs, lambda p: F.split(p, ":")[0].cast("int") - 1).alias("_k"),
+        F.transform(pairs, lambda p: F.split(p, ":")[1].cast("double")).alias("_v"))
+    previous = F.slice(F.concat(F.array(F.lit(-1)), F.col("_k")), 1, F.size("_k"))
+    gaps = F.zip_with("_k", previous, lambda k, prev: k - prev - 1)
+    in_range = F.forall(gaps, lambda g: g >= 0) & (F.coalesce(F.array_max("_k"), F.lit(-1)) < n_features)
+    segments = F.flatten(F.zip_with(gaps, "_v", lambda g, v: F.concat(F.array_repeat(F.lit(0.0), g), F.array(v))))
+    dense = F.concat(segments, F.array_repeat(F.lit(0.0), F.lit(n_features) - F.size(segments)))
+    rows = parsed.where(in_range).select(F.col(key), "label", array_to_vector(dense).alias("_dense"))
     return VectorAssembler(inputCols=["_dense"], outputCol=output).transform(rows).drop("_dense")
