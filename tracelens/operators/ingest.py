@@ -84,10 +84,14 @@ def _decimal_ok(f: Column) -> Column:
 
 
 def earliest_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): its earliest landed delivery."""
-    pick = F.min_by(F.struct("captured_at", "landed_at", "line"), F.struct("landed_at", "line"))
-    return lines.groupBy("file_name", "line_no").agg(pick.alias("_d")) \
-                .select("file_name", "line_no", "_d.captured_at", "_d.landed_at", "_d.line")
+    """One row per (file_name, line_no): its earliest landed delivery.
+
+    Keys are nearly unique, so a ranking window (one shuffle, one sort) is
+    cheaper than a two-phase aggregate that cannot combine anything map-side.
+    """
+    rank = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("landed_at", "line"))
+    return lines.select("file_name", "line_no", "captured_at", "landed_at", "line", rank.alias("_rank")) \
+                .where(F.col("_rank") == 1).drop("_rank")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

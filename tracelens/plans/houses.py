@@ -41,9 +41,13 @@ def house_sales_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_sales_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines rejected by the parser, with the reason."""
-    _, rejected = parse_house_sales(read_table(spark, data_dir, TABLE))
-    return rejected
+    """Data lines the model cannot use, with the reason: 'field_count' (fewer than 10
+    fields) or 'not_numeric' (price, baths, beds or sqft not a decimal)."""
+    lines = read_table(spark, data_dir, TABLE)
+    parsed, short = parse_house_sales(lines)
+    _, bad_numbers = records.decimal_columns(parsed.select("line_no", LABEL, *FEATURES), [LABEL, *FEATURES])
+    with_text = bad_numbers.join(lines.select("line_no", "line"), "line_no").select("line_no", "line", "reason")
+    return short.unionByName(with_text)
 
 
 def house_examples(spark: SparkSession, data_dir: str) -> DataFrame:

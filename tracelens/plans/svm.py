@@ -57,3 +57,9 @@ def svm_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     result = agg.select("train_rows", "test_rows", "tp", "fp", "fn", "tn", *rate_columns()).checkpoint(eager=True)
     drawn.unpersist()
     return result
+
+
+def svm_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LIBSVM lines that do not parse (blank and comment lines are skipped, not rejected)."""
+    _, _, rejected = records.libsvm_pairs(read_table(spark, data_dir, TABLE))
+    return rejected
