@@ -265,19 +265,21 @@ class TraceModelRun:
 
 
 def labelled_feature_table(filled: DataFrame, features: Sequence[str], train_fraction: float,
-                           label: str = LABEL, key: Sequence[str] = (SOURCE, INDEX)) -> DataFrame:
-    """Labelled rows with ``label`` as double and the keyed ``is_train`` flag."""
+                           label: str = LABEL, key: Sequence[str] = (SOURCE, INDEX),
+                           carry: Sequence[str] = ()) -> DataFrame:
+    """Labelled rows with ``label`` as double and the keyed ``is_train`` flag
+    (plus any ``carry`` columns)."""
     drawn = with_draw(filled.where(col(label).isNotNull()), list(key), SEED)
     return drawn.select(*[col(k) for k in key], col(label).cast("double").alias("label"),
                         (F.col("u") < F.lit(train_fraction)).alias("is_train"),
-                        *[col(f) for f in features])
+                        *[col(f) for f in features], *[col(c) for c in carry])
 
 
 def fit_trace_model(filled: DataFrame, features: Sequence[str], *, train_fraction: float = 0.7,
                     max_iter: int = 10, fit_intercept: bool = False,
-                    key: Sequence[str] = (SOURCE, INDEX)) -> TraceModelRun:
+                    key: Sequence[str] = (SOURCE, INDEX), carry: Sequence[str] = ()) -> TraceModelRun:
     """Persist the labelled feature table, fit on its training part once."""
-    table = labelled_feature_table(filled, features, train_fraction, key=key) \
+    table = labelled_feature_table(filled, features, train_fraction, key=key, carry=carry) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_logistic(table.where(F.col("is_train")), features, "label",
                          max_iter=max_iter, fit_intercept=fit_intercept)
@@ -333,10 +335,10 @@ def trace_classification_resolved_labels(spark: SparkSession, data_dir: str) ->
     """Flagship after resolving label conflicts; ``changed`` counts relabelled rows."""
     filled, features = zero_filled(spark, data_dir)
     resolved = conflicts.resolve_label_conflicts(filled, features, LABEL)
-    run = fit_trace_model(resolved, features)
-    changed = resolved.agg(F.count_if(F.col("changed")).alias("changed"))
-    metrics = split_metrics(run.scored())
-    result = _checkpointed(changed.crossJoin(metrics))
+    # Only labelled rows can change, so the changed count comes from the same
+    # persisted table and the same pass as the metrics.
+    run = fit_trace_model(resolved, features, carry=["changed"])
+    result = _checkpointed(split_metrics(run.scored(), [F.count_if(F.col("changed")).alias("changed")]))
     run.release()
     return result
 
