@@ -19,7 +19,6 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +43,8 @@ def hot_groups(stats: DataFrame, keys: Sequence[str], count_col: str,
                hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys of groups holding at least ``hot_share`` of all rows (at most ``1/hot_share`` rows).
 
-    ``stats`` should be persisted by the caller: this reads it once to find
-    the total and once to collect the hot keys.
+    ``stats`` should be materialised by the caller: this reads it once to
+    find the total and once more when the hot keys are used.
     """
     total = stats.agg(F.sum(F.col(quoted(count_col)))).first()[0] or 0
     limit = max(2, math.ceil(total * hot_share))
@@ -63,7 +62,9 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], c
     null-safely. ``salt_source`` names the row columns hashed into the salt
     (default: all row columns).
     """
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # Computed once and stored in the shared checkpoint folder: the hot-key
+    # scan and the join both read it, and its lineage does not grow.
+    stats = stats.checkpoint(eager=True)
     hot = F.broadcast(_renamed(hot_groups(stats, keys, count_col, hot_share), keys, "_hk")
                       .withColumn("_hot", F.lit(True)))
     hot_names = [f"_hk{i}" for i in range(len(keys))]

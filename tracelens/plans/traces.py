@@ -14,7 +14,7 @@ weights as a column expression so all metrics come from one aggregation.
 
 from __future__ import annotations
 
-import math
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -390,10 +390,8 @@ def trace_model_round_trip(spark: SparkSession, data_dir: str, folder: str | Non
     target = folder or new_job_folder(spark, "trace_model")
     run.model.write().save(target)
     loaded = LogisticRegressionModel.load(target)
-    same_weights = (list(loaded.coefficients.toArray()) == list(run.model.coefficients.toArray())
-                    and loaded.intercept == run.model.intercept
-                    and all(math.copysign(1, a) == math.copysign(1, b) for a, b in
-                            zip(loaded.coefficients.toArray(), run.model.coefficients.toArray())))
+    same_weights = (loaded.coefficients.toArray().tobytes() == run.model.coefficients.toArray().tobytes()
+                    and struct.pack("<d", loaded.intercept) == struct.pack("<d", run.model.intercept))
     test = assemble(run.table.where(~F.col("is_train")), features)
     first = run.model.transform(test).select(SOURCE, INDEX, F.col("prediction").alias("p1"), "features")
     second = loaded.transform(first).select(F.col("p1"), F.col("prediction").alias("p2"))
