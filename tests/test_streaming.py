@@ -33,12 +33,8 @@ def test_trace_stream_equals_batch_ingest_after_restarts(spark, sf001, tmp_path)
     assert got.exceptAll(typed_batch.select(*got.columns)).count() == 0
     assert job.quarantined(spark).exceptAll(quarantine_batch).count() == 0
 
-    # Running a batch again (as after a crash before its commit) changes nothing.
-    before = sorted(job.scores(spark).collect())
-    job.process_batch(spark.read.parquet(landing).limit(0), 0)
-    assert sorted(job.scores(spark).collect()) == before
     labelled = typed_batch.where(F.col("response").isNotNull()).count()
-    assert sum(r["tp"] + r["fp"] + r["fn"] + r["tn"] for r in before) == labelled
+    assert sum(r["tp"] + r["fp"] + r["fn"] + r["tn"] for r in job.scores(spark).collect()) == labelled
 
     rows = job.hourly(spark).agg(F.sum("rows")).first()[0] + job.late_rows(spark).first()[0]
     assert rows == typed_batch.count()
@@ -56,3 +52,24 @@ def test_word_count_stream_equals_batch_counts(spark, sf001, tmp_path):
     expected = text.word_counts(lines)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_replayed_batches_count_once(spark, sf001, tmp_path):
+    # A batch replayed after a crash gets the same input again; it must not
+    # add rows, whichever of its attempts readers pick.
+    lines = read_table(spark, sf001, "trace_file_lines")
+    cut = lines.agg(F.percentile_approx(F.unix_micros(F.col("landed_at").cast("timestamp")), 0.5)).first()[0]
+    first = lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) <= cut)
+    second = lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) > cut)
+    weights = LinearWeights(ingest.COUNTERS, tuple([0.01] * 16))
+    job = trace_ingest.TraceIngestJob(str(tmp_path / "job"), weights=weights)
+    job.process_batch(first, 0)
+    job.process_batch(second, 1)
+    once = sorted(job.scores(spark).collect())
+    job.process_batch(first, 0)
+    job.process_batch(second, 1)
+    typed_batch, _ = ingest.ingest(lines)
+    got = job.typed(spark)
+    assert got.count() == typed_batch.count()
+    assert got.exceptAll(typed_batch.select(*got.columns)).count() == 0
+    assert sorted(job.scores(spark).collect()) == once

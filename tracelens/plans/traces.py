@@ -174,26 +174,31 @@ def trace_approx_distinct_feature_sets(spark: SparkSession, data_dir: str) -> Da
 # ------------------------------------------------------------------ duplicates
 
 def trace_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled feature combinations seen in more than one row, with their count."""
     filled, features = zero_filled(spark, data_dir)
     return duplicates.duplicate_groups(filled, features)
 
 
 def trace_unique_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled feature combinations seen in exactly one row."""
     filled, features = zero_filled(spark, data_dir)
     return duplicates.unique_groups(filled, features)
 
 
 def trace_duplicate_groups_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated-combination report as SQL over a temporary view."""
     filled, features = zero_filled(spark, data_dir)
     return duplicates.duplicate_groups_sql(spark, filled, features, view="zero_filled_traces")
 
 
 def trace_duplicate_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted non-null labels of every combination holding more than one."""
     filled, features = zero_filled(spark, data_dir)
     return duplicates.duplicate_label_lists(filled, features, LABEL)
 
 
 def trace_duplicate_label_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated combinations counted by label pattern: normal, anomalous or mixed."""
     filled, features = zero_filled(spark, data_dir)
     return duplicates.duplicate_label_patterns(filled, features, LABEL)
 
@@ -206,11 +211,13 @@ def trace_label_conflict_resolution(spark: SparkSession, data_dir: str) -> DataF
 
 
 def trace_conflict_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: rows, rows in conflicting groups, labels changed and their share."""
     filled, features = zero_filled(spark, data_dir)
     return conflicts.conflict_rate_by(filled, features, SOURCE, LABEL)
 
 
 def trace_dedup_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (features, resolved label) with the number of rows each stands for."""
     filled, features = zero_filled(spark, data_dir)
     return conflicts.dedup_resolved_examples(filled, features, LABEL)
 
@@ -286,7 +293,8 @@ def fit_trace_model(filled: DataFrame, features: Sequence[str], *, train_fractio
     return TraceModelRun(list(features), table, model, weights_of(model, features))
 
 
-def _test_confusion(scored: DataFrame) -> list:
+def _test_confusion() -> list:
+    """tp, fp, fn, tn counted over test rows only (``is_train`` false)."""
     t = ~F.col("is_train")
     pos_l, pos_p = F.col("label") == 1.0, F.col("prediction") == 1.0
     return [F.count_if(t & pos_l & pos_p).alias("tp"), F.count_if(t & ~pos_l & pos_p).alias("fp"),
@@ -294,8 +302,10 @@ def _test_confusion(scored: DataFrame) -> list:
 
 
 def split_metrics(scored: DataFrame, extra: Sequence = ()) -> DataFrame:
+    """One row from one pass: ``extra`` aggregates, train_rows, test_rows, the test
+    confusion counts and accuracy, precision and recall."""
     agg = scored.agg(*extra, F.count_if(F.col("is_train")).alias("train_rows"),
-                     F.count_if(~F.col("is_train")).alias("test_rows"), *_test_confusion(scored))
+                     F.count_if(~F.col("is_train")).alias("test_rows"), *_test_confusion())
     names = [c for c in agg.columns if c not in ("train_rows", "test_rows", "tp", "fp", "fn", "tn")]
     return agg.select(*names, "train_rows", "test_rows", "tp", "fp", "fn", "tn", *rate_columns())
 
@@ -324,6 +334,7 @@ def trace_anomaly_classification_mean(spark: SparkSession, data_dir: str) -> Dat
 
 
 def trace_classification_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship with an intercept term; reports the intercept with the metrics."""
     filled, features = zero_filled(spark, data_dir)
     run = fit_trace_model(filled, features, fit_intercept=True)
     result = _checkpointed(split_metrics(run.scored(), [F.lit(run.weights.intercept).alias("intercept")]))
