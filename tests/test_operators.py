@@ -193,3 +193,23 @@ def test_csv_folder_round_trip_and_refusal(spark, tmp_path):
     assert sorted(back.collect()) == [(1, None, "[1,2]"), (2, "b", "[]")]
     with pytest.raises(Exception):
         write_csv_folder(df, target)
+
+
+def test_text_libsvm_and_literal_sources(spark, tmp_path):
+    from tracelens.sources.libsvm import read_libsvm
+    from tracelens.sources.local import from_values
+    from tracelens.sources.text import read_text_lines
+
+    text_file = tmp_path / "input.txt"
+    text_file.write_text("first line\nsecond line \n")
+    lines = read_text_lines(spark, f"file://{text_file}").orderBy("line_no").collect()
+    assert [r["line"] for r in lines] == ["first line", "second line "]
+
+    svm_file = tmp_path / "points.txt"
+    svm_file.write_text("1 1:0.5 3:2\n0 2:1\n")
+    points = read_libsvm(spark, str(svm_file), 4).collect()
+    assert sorted((r["label"], r["features"].toArray().tolist()) for r in points) == \
+        [(0.0, [0.0, 1.0, 0.0, 0.0]), (1.0, [0.5, 0.0, 2.0, 0.0])]
+
+    numbers = from_values(spark, [1, 2, 3, 4], "value bigint")
+    assert numbers.agg(F.sum("value")).first()[0] == 10

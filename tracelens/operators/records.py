@@ -1,8 +1,9 @@
 """Parsing delimited text records into typed columns, with rejects kept apart.
 
-Every parser returns ``(parsed, rejected)``: a line that does not parse is
-never silently dropped or turned into nulls; it lands in ``rejected`` with
-its key, text and a reason, so callers can count or store it.
+A line that does not parse is never silently dropped or turned into nulls:
+the parsers return the rejected lines apart, with their key, text and a
+reason, so callers can count or store them (``libsvm_vectors`` leaves them
+to ``libsvm_pairs``).
 """
 
 from __future__ import annotations

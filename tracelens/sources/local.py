@@ -20,3 +20,11 @@ def from_local_frame(spark: SparkSession, frame: pd.DataFrame, schema: StructTyp
 def preview(df: DataFrame, n: int, order: str) -> DataFrame:
     """The first ``n`` rows by ``order`` (a bounded top-k)."""
     return df.orderBy(order).limit(n)
+
+
+def from_values(spark: SparkSession, values: list, ddl: str = "value string") -> DataFrame:
+    """A one-column table (or several, per ``ddl``) from a small list of Python values."""
+    rows = [v if isinstance(v, tuple) else (v,) for v in values]
+    if len(rows) > MAX_LOCAL_ROWS:
+        raise ValueError(f"{len(rows)} values; write them to storage and read them instead")
+    return spark.createDataFrame(rows, ddl)
