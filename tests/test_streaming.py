@@ -59,8 +59,10 @@ def test_replayed_batches_count_once(spark, sf001, tmp_path):
     # add rows, whichever of its attempts readers pick.
     lines = read_table(spark, sf001, "trace_file_lines")
     cut = lines.agg(F.percentile_approx(F.unix_micros(F.col("landed_at").cast("timestamp")), 0.5)).first()[0]
-    first = lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) <= cut)
-    second = lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) > cut)
+    # What the stream's first step hands over: first deliveries, each line once.
+    first = ingest.earliest_deliveries(lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) <= cut))
+    second = ingest.earliest_deliveries(lines.where(F.unix_micros(F.col("landed_at").cast("timestamp")) > cut)) \
+        .join(first.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     weights = LinearWeights(ingest.COUNTERS, tuple([0.01] * 16))
     job = trace_ingest.TraceIngestJob(str(tmp_path / "job"), weights=weights)
     job.process_batch(first, 0)

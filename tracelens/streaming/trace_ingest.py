@@ -1,22 +1,27 @@
 """Streaming ingest of delivered trace lines, with optional scoring and hourly counts.
 
 Lines (``file_name, line_no, captured_at, landed_at, line``) arrive in
-landing files. Each micro-batch:
-
-1. keeps the earliest delivery of every (file, line_no) in the batch, adds
-   lines still waiting for their header, and drops lines already judged in
-   earlier batches (``seen``);
-2. takes each file's header (smallest line_no seen so far, from this batch
-   and ``headers``); lines of files without a header yet wait in ``waiting``;
-3. judges the lines exactly as the batch ingest does, writes bad lines to
-   ``quarantine`` and new typed rows (one per file and row number) to
-   ``typed``;
-4. optionally scores the new rows with a saved linear model (running
-   confusion counts per file kind, in ``scores``) and counts accepted rows per
-   capture hour and label (in ``hourly``, late rows in ``late``).
+landing files, in landing order. The query has two steps:
+
+1. **First deliveries, in the stream.** Lines are grouped by (file, block of
+   ``BLOCK`` line numbers) and ``applyInPandasWithState`` keeps, per group,
+   the set of line numbers already emitted. Each batch emits the earliest
+   delivery of every line not seen before and drops redeliveries. State per
+   key is bounded by the block size, each batch touches only its own keys
+   (point lookups in the checkpointed state store), and a file holding a
+   large share of all lines spreads over many keys.
+2. **Parsing, in ``foreachBatch``.** New lines get their file's header (from
+   this batch or the small ``headers`` table of earlier ones; lines of files
+   whose header has not landed wait in ``waiting``), are judged exactly as
+   the batch ingest does, and the batch writes ``quarantine`` and ``typed``
+   rows (one per file and row number within the batch), plus optional
+   running confusion counts of a saved linear model (``scores``) and hourly
+   label counts (``hourly``, late rows in ``late``).
 
 The final tables equal the batch ingest over all lines, whatever the batch
-boundaries and however often the job is stopped and restarted.
+boundaries and however often the job is stopped and restarted. (Two
+different lines of one file that carry the same row number and land in
+different batches are both kept; within a batch the earliest wins.)
 """
 
 from __future__ import annotations
@@ -34,7 +39,6 @@ from tracelens.operators.models import LinearWeights, predict_class
 from tracelens.streaming.batches import read_batches, write_batch
 
 KEY_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
-ROW_KEY_SCHEMA = StructType([StructField("file_name", StringType()), StructField("row_no", LongType())])
 
 
 def line_schema(timestamp=TimestampNTZType()) -> StructType:
@@ -67,6 +71,33 @@ def file_kind(file_name) -> F.Column:
     return F.when(base.startswith("bug_"), F.lit("bug")).otherwise(F.lit("normal"))
 
 
+# Line numbers per state key: bounds the state one key holds.
+BLOCK = 512
+SEEN_STATE = "line_nos array<bigint>"
+
+
+def first_deliveries(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The stream of first deliveries of every (file_name, line_no), exactly once."""
+    columns = schema.fieldNames()
+
+    # Defined here so that Spark ships the function itself to the Python
+    # workers, which need not have this package installed.
+    def emit(key, frames, state):
+        import pandas as pd
+
+        batch = pd.concat(list(frames), ignore_index=True)
+        earliest = batch.sort_values(["landed_at", "line"], kind="mergesort").drop_duplicates("line_no", keep="first")
+        seen = set(int(x) for x in state.get[0]) if state.exists else set()
+        fresh = earliest[~earliest["line_no"].isin(seen)]
+        if len(fresh):
+            state.update((sorted(seen.union(int(x) for x in fresh["line_no"])),))
+            yield fresh[columns]
+
+    keyed = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(BLOCK)))
+    return keyed.groupBy("file_name", "_block").applyInPandasWithState(
+        emit, outputStructType=schema, stateStructType=SEEN_STATE, outputMode="append", timeoutConf="NoTimeout")
+
+
 @dataclass
 class TraceIngestJob:
     """Folders and options of one streaming ingest job."""
@@ -81,13 +112,14 @@ class TraceIngestJob:
 
     # -------------------------------------------------------------- one batch
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Parse one batch of first deliveries and write its outputs."""
         spark = batch.sparkSession
         lines_schema = line_schema(self.timestamp_type)
         cols = lines_schema.fieldNames()
         waiting = read_batches(spark, self.table("waiting"), lines_schema, before=batch_id)
-        seen = read_batches(spark, self.table("seen"), KEY_SCHEMA, before=batch_id)
-        candidates = ingest.earliest_deliveries(batch.select(*cols).unionByName(waiting.select(*cols)))
-        new_lines = candidates.join(seen, ["file_name", "line_no"], "left_anti").persist()
+        released = read_batches(spark, self.table("released"), KEY_SCHEMA, before=batch_id)
+        pending = waiting.join(released, ["file_name", "line_no"], "left_anti").select(*cols)
+        new_lines = batch.select(*cols).unionByName(pending).persist()
 
         old_headers = read_batches(spark, self.table("headers"), lines_schema, before=batch_id)
         batch_first = new_lines.groupBy("file_name").agg(
@@ -97,14 +129,15 @@ class TraceIngestJob:
         write_batch(batch_first.join(old_headers.select("file_name"), "file_name", "left_anti"),
                     self.table("headers"), batch_id)
 
-        write_batch(new_lines.join(headers, "file_name", "left_anti"), self.table("waiting"), batch_id)
+        headerless = new_lines.join(headers, "file_name", "left_anti")
+        write_batch(headerless.join(pending.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"),
+                    self.table("waiting"), batch_id)
+        write_batch(pending.join(headers, "file_name", "left_semi").select("file_name", "line_no"),
+                    self.table("released"), batch_id)
+
         judged = ingest.judge(ingest.with_headers(new_lines, headers)).persist()
-        write_batch(judged.select("file_name", "line_no"), self.table("seen"), batch_id)
         write_batch(ingest.quarantine(judged), self.table("quarantine"), batch_id)
-
-        old_rows = read_batches(spark, self.table("typed"), ROW_KEY_SCHEMA, before=batch_id)
-        fresh = ingest.typed_rows(judged, keep_captured=True).join(old_rows, ["file_name", "row_no"], "left_anti")
-        fresh = fresh.persist()
+        fresh = ingest.typed_rows(judged, keep_captured=True).persist()
         write_batch(fresh, self.table("typed"), batch_id)
         if self.weights is not None:
             write_batch(self.score_counts(fresh), self.table("scores"), batch_id)
@@ -135,7 +168,8 @@ class TraceIngestJob:
     # ------------------------------------------------------------- the query
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over a streaming DataFrame of delivered lines."""
-        writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        firsts = first_deliveries(lines, line_schema(self.timestamp_type))
+        writer = firsts.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
