@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.operators.schema import quoted
+from tracelens.session import materialize
 
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SALT_BUCKETS = 64
@@ -64,7 +65,7 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], c
     """
     # Computed once and stored in the shared checkpoint folder: the hot-key
     # scan and the join both read it, and its lineage does not grow.
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats)
     hot = F.broadcast(_renamed(hot_groups(stats, keys, count_col, hot_share), keys, "_hk")
                       .withColumn("_hot", F.lit(True)))
     hot_names = [f"_hk{i}" for i in range(len(keys))]

@@ -18,6 +18,7 @@ from tracelens.operators import records, text
 from tracelens.operators.models import (LinearWeights, fit_least_squares, gradient_descent_least_squares,
                                         score_linear, weights_of)
 from tracelens.operators.sampling import with_draw
+from tracelens.session import materialize
 from tracelens.sources.tables import read_table
 
 TABLE = "house_sale_lines"
@@ -78,7 +79,7 @@ def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = house_examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     weights, _ = fit_house_weights(examples)
     test = examples.where(~F.col("is_train"))
-    result = score_linear(test, weights).select("line_no", LABEL, "prediction").checkpoint(eager=True)
+    result = materialize(score_linear(test, weights).select("line_no", LABEL, "prediction"))
     examples.unpersist()
     return result
 

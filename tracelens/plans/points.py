@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from tracelens.operators import records
 from tracelens.operators.metrics import misclassification_rate
 from tracelens.operators.models import LinearWeights, fit_logistic, score_logistic, weights_of
+from tracelens.session import materialize
 from tracelens.sources.tables import read_table
 
 TABLE = "point_lines"
@@ -59,8 +60,8 @@ def point_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _columns(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     weights = fit_point_model(points)
     rate = misclassification_rate(score_logistic(points, weights))
-    result = rate.crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected"))) \
-                 .select("rows", "rejected", "errors", "training_error").checkpoint(eager=True)
+    result = materialize(rate.crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected")))
+                         .select("rows", "rejected", "errors", "training_error"))
     points.unpersist()
     return result
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one job's output."""
     return f"{checkpoint_root(spark)}/tracelens/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it read back from the shared checkpoint folder.
+
+    The DataFrame is cached while the checkpoint is written, so the write
+    does not compute it a second time; the returned DataFrame has no lineage
+    to its inputs, so a lost executor never recomputes them.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
