@@ -37,6 +37,10 @@ def percentage(numerator: Column, denominator: Column, digits: int = 2) -> Colum
 
 
 def shortest_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text with at least one fraction digit (0.25, 256.0)."""
-    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
-    return F.regexp_replace(plain, r"\.$", ".0")
+    """A double as plain decimal text with at least one fraction digit (0.25, 256.0).
+
+    Magnitudes beyond what decimal(38,18) holds, and NaN or infinities, keep
+    Spark's own text form.
+    """
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.coalesce(F.regexp_replace(plain, r"\.$", ".0"), c.cast("string"))

@@ -152,10 +152,11 @@ def trace_counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_counter_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's system-call count and its square as a 64-bit integer."""
+    """Each row's system-call count and its square as a 64-bit integer (null if
+    the square overflows 64 bits)."""
     merged = merged_traces(spark, data_dir)
     n = col("n_syscall").cast("bigint")
-    return merged.select(SOURCE, INDEX, n.alias("n_syscall"), (n * n).alias("squared"))
+    return merged.select(SOURCE, INDEX, n.alias("n_syscall"), F.try_multiply(n, n).alias("squared"))
 
 
 def trace_approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
