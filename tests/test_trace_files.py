@@ -97,3 +97,18 @@ def test_ingest_refuses_existing_folder(spark, sf001, tmp_path):
     trace_files.trace_files_ingest(spark, sf001, folder=folder)
     with pytest.raises(Exception):
         trace_files.trace_files_ingest(spark, sf001, folder=folder)
+
+
+def test_typed_profiles_by_kind_add_up(spark, sf001):
+    typed, _ = ingest.ingest(read_table(spark, sf001, "trace_file_lines"))
+    total = typed.count()
+    prof = trace_files.trace_files_null_profile(spark, sf001).collect()
+    per_column = {}
+    for r in prof:
+        per_column.setdefault(r["column_name"], 0)
+        per_column[r["column_name"]] += r["rows"]
+        assert r["nulls"] + r["sentinels"] <= r["rows"]
+    assert set(per_column.values()) == {total}
+    rates = trace_files.trace_files_conflict_rate(spark, sf001).collect()
+    assert sum(r["rows"] for r in rates) == total
+    assert all(r["changed"] <= r["in_conflict"] for r in rates)

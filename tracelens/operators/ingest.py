@@ -48,6 +48,12 @@ NULL_TOKENS = ("", "NA")
 SPECIAL_DECIMAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
 
 
+def file_kind(file_name: Column) -> Column:
+    """'bug' when the file name's last path part starts with 'bug_', else 'normal'."""
+    base = F.element_at(F.split(file_name, "/"), -1)
+    return F.when(base.startswith("bug_"), F.lit("bug")).otherwise(F.lit("normal"))
+
+
 def column_type(name: str) -> DataType:
     if name in DECIMAL_COLUMNS:
         return DoubleType()

@@ -70,3 +70,28 @@ def trace_files_classification(spark: SparkSession, data_dir: str, folder: str |
     result = materialize(split_metrics(run.scored()))
     run.release()
     return result
+
+
+def _typed_with_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed, _ = ingest.ingest(_lines(spark, data_dir))
+    return typed.withColumn("kind", ingest.file_kind(typed["file_name"]))
+
+
+def trace_files_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file kind ('bug' or 'normal') and column of the typed ingest: rows,
+    nulls (a counter the file's layout lacks counts as null), NaNs and -1
+    sentinels, to choose an imputation per firmware family."""
+    from tracelens.operators import profile
+
+    typed = _typed_with_kind(spark, data_dir)
+    return profile.missing_profile(typed, "kind", [ingest.LABEL, *ingest.COUNTERS])
+
+
+def trace_files_conflict_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label-conflict rule applied to the zero-filled typed ingest across all
+    files: per file kind, rows, rows in groups holding both labels, labels the
+    rule changes and their share."""
+    from tracelens.operators import conflicts
+
+    filled = impute.fill_zero(_typed_with_kind(spark, data_dir), list(ingest.COUNTERS))
+    return conflicts.conflict_rate_by(filled, list(ingest.COUNTERS), "kind", ingest.LABEL)

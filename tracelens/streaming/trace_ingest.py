@@ -65,12 +65,6 @@ HOURLY_SCHEMA = StructType([StructField("hour", TimestampNTZType()), StructField
 LATE_SCHEMA = StructType([StructField("late_rows", LongType())])
 
 
-def file_kind(file_name) -> F.Column:
-    """'bug' when the file name's last path part starts with 'bug_', else 'normal'."""
-    base = F.element_at(F.split(file_name, "/"), -1)
-    return F.when(base.startswith("bug_"), F.lit("bug")).otherwise(F.lit("normal"))
-
-
 # Line numbers per state key: bounds the state one key holds.
 BLOCK = 512
 SEEN_STATE = "line_nos array<bigint>"
@@ -152,7 +146,7 @@ class TraceIngestJob:
     def score_counts(self, rows: DataFrame) -> DataFrame:
         features = list(self.weights.features)
         filled = impute.fill_zero(rows.where(F.col(ingest.LABEL).isNotNull()), features)
-        scored = filled.select(file_kind(F.col("file_name")).alias("kind"),
+        scored = filled.select(ingest.file_kind(F.col("file_name")).alias("kind"),
                                F.col(ingest.LABEL).cast("double").alias("label"),
                                predict_class(self.weights.margin()).alias("prediction"))
         return scored.groupBy("kind").agg(*confusion_aggregates(F.col("label"), F.col("prediction")))
