@@ -16,7 +16,7 @@ non-null field is not a number of its column's kind ('not_numeric'; decimals
 for cpu_ms, mem_kb and temp_c, where ``nan`` and ``inf`` count as numbers,
 integers elsewhere, and the row number must be present).
 
-Deliveries: each (file, line_no) is judged in its earliest landed delivery;
+Deliveries: each (file, line_no) is assessed in its earliest landed delivery;
 each (file, row number) appears once in the typed table, from its earliest
 landed valid line.
 
@@ -122,8 +122,8 @@ def header_layout(headers: DataFrame) -> DataFrame:
           .cast("int").alias(f"_p_{c}") for c in (LABEL, *COUNTERS)]).drop("_names")
 
 
-def judge(with_layout: DataFrame) -> DataFrame:
-    """Give each line (with its file's ``header_layout`` columns) a verdict.
+def assess(with_layout: DataFrame) -> DataFrame:
+    """Give each line (with its file's ``header_layout`` columns) an assessment.
 
     Adds ``fields``, ``is_header`` and ``reason`` (null for a valid data line
     or a repeated header); keeps the layout's position columns.
@@ -157,25 +157,25 @@ def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .drop("_lines")
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
-    """Earliest deliveries of every line, judged against their file's header."""
+def assessed_lines(lines: DataFrame) -> DataFrame:
+    """Earliest deliveries of every line, assessed against their file's header."""
     firsts = earliest_deliveries(lines)
-    return judge(with_headers(firsts, file_headers(lines)))
+    return assess(with_headers(firsts, file_headers(lines)))
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
+def quarantine(assessed: DataFrame) -> DataFrame:
     """Bad lines: ``file_name, line_no, reason, line`` (raw text)."""
-    return judged.where(~F.col("is_header") & F.col("reason").isNotNull()) \
+    return assessed.where(~F.col("is_header") & F.col("reason").isNotNull()) \
                  .select("file_name", "line_no", "reason", "line")
 
 
-def typed_rows(judged: DataFrame, keep_captured: bool = False) -> DataFrame:
+def typed_rows(assessed: DataFrame, keep_captured: bool = False) -> DataFrame:
     """Valid data lines as typed trace rows, one per (file_name, row_no), earliest landed.
 
     Every output column is one positional lookup, at the position its file's
     layout gives.
     """
-    valid = judged.where(~F.col("is_header") & F.col("reason").isNull())
+    valid = assessed.where(~F.col("is_header") & F.col("reason").isNull())
 
     def value(name: str) -> Column:
         pos = F.col(f"_p_{name}")
@@ -192,8 +192,8 @@ def typed_rows(judged: DataFrame, keep_captured: bool = False) -> DataFrame:
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(typed, quarantined)`` from delivered lines."""
-    judged = judged_lines(lines)
-    return typed_rows(judged), quarantine(judged)
+    assessed = assessed_lines(lines)
+    return typed_rows(assessed), quarantine(assessed)
 
 
 def layout_catalog(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ landing files, in landing order. The query has two steps:
    large share of all lines spreads over many keys.
 2. **Parsing, in ``foreachBatch``.** New lines get their file's header (from
    this batch or the small ``headers`` table of earlier ones; lines of files
-   whose header has not landed wait in ``waiting``), are judged exactly as
+   whose header has not landed wait in ``waiting``), are assessed exactly as
    the batch ingest does, and the batch writes ``quarantine`` and ``typed``
    rows (one per file and row number within the batch), plus optional
    running confusion counts of a saved linear model (``scores``) and hourly
@@ -129,9 +129,9 @@ class TraceIngestJob:
         write_batch(pending.join(headers, "file_name", "left_semi").select("file_name", "line_no"),
                     self.table("released"), batch_id)
 
-        judged = ingest.judge(ingest.with_headers(new_lines, headers)).persist()
-        write_batch(ingest.quarantine(judged), self.table("quarantine"), batch_id)
-        fresh = ingest.typed_rows(judged, keep_captured=True).persist()
+        assessed = ingest.assess(ingest.with_headers(new_lines, headers)).persist()
+        write_batch(ingest.quarantine(assessed), self.table("quarantine"), batch_id)
+        fresh = ingest.typed_rows(assessed, keep_captured=True).persist()
         write_batch(fresh, self.table("typed"), batch_id)
         if self.weights is not None:
             write_batch(self.score_counts(fresh), self.table("scores"), batch_id)
@@ -140,7 +140,7 @@ class TraceIngestJob:
             write_batch(hourly, self.table("hourly"), batch_id)
             write_batch(late, self.table("late"), batch_id)
         fresh.unpersist()
-        judged.unpersist()
+        assessed.unpersist()
         new_lines.unpersist()
 
     def score_counts(self, rows: DataFrame) -> DataFrame:
