@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracelens.operators import ingest, text
@@ -19,8 +20,9 @@ def land_in_parts(lines, landing, parts):
         yield
 
 
-def test_trace_stream_equals_batch_ingest_after_restarts(spark, sf001, tmp_path):
-    lines = read_table(spark, sf001, "trace_file_lines")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_trace_stream_equals_batch_ingest_after_restarts(spark, data_root, scale, tmp_path):
+    lines = read_table(spark, f"{data_root}/{scale}", "trace_file_lines")
     weights = LinearWeights(ingest.COUNTERS, tuple([0.01] * 8 + [-0.1] * 8))
     job = trace_ingest.TraceIngestJob(str(tmp_path / "job"), weights=weights, late_after_hours=48)
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
