@@ -113,7 +113,11 @@ class TraceIngestJob:
         waiting = read_batches(spark, self.table("waiting"), lines_schema, before=batch_id)
         released = read_batches(spark, self.table("released"), KEY_SCHEMA, before=batch_id)
         pending = waiting.join(released, ["file_name", "line_no"], "left_anti").select(*cols)
-        new_lines = batch.select(*cols).unionByName(pending).persist()
+        # The stateful step hands over as many partitions as the session's
+        # shuffle setting, mostly empty for a micro-batch; merge them (no
+        # shuffle) to the cluster's parallelism before the batch is reused.
+        parallelism = max(1, spark.sparkContext.defaultParallelism)
+        new_lines = batch.select(*cols).unionByName(pending).coalesce(parallelism).persist()
 
         old_headers = read_batches(spark, self.table("headers"), lines_schema, before=batch_id)
         batch_first = new_lines.groupBy("file_name").agg(
