@@ -45,6 +45,12 @@ def first_lines(df: DataFrame, n: int, order: str = "line_no") -> DataFrame:
 
 
 def drop_lines_equal_to_first(df: DataFrame, order: str = "line_no", line: str = "line") -> DataFrame:
-    """Remove every line equal to the first line (by ``order``), wherever it recurs."""
-    header = df.agg(F.min_by(F.col(line), F.col(order)).alias("_header"))
-    return df.crossJoin(F.broadcast(header)).where(F.col(line) != F.col("_header")).drop("_header")
+    """Remove every line equal to the first line (by ``order``), wherever it recurs.
+
+    The first line is found with a bounded top-1 (one short job) and the
+    filter compares against it as a literal, so it reaches the scan.
+    """
+    first = df.orderBy(F.col(order)).select(line).limit(1).collect()
+    if not first:
+        return df
+    return df.where(F.col(line) != F.lit(first[0][0]))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tracelens.operators import records
-from tracelens.operators.metrics import misclassification_rate
 from tracelens.operators.models import LinearWeights, fit_logistic, score_logistic, weights_of
 from tracelens.session import materialize
 from tracelens.sources.tables import read_table
@@ -59,9 +58,15 @@ def point_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, rejected = parse_points(spark, data_dir)
     points = _columns(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     weights = fit_point_model(points)
-    rate = misclassification_rate(score_logistic(points, weights))
-    result = materialize(rate.crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected")))
-                         .select("rows", "rejected", "errors", "training_error"))
+    scored = score_logistic(points, weights).select(F.lit(True).alias("_valid"), "label", "prediction")
+    bad = rejected.select(F.lit(False).alias("_valid"), F.lit(None).cast("double").alias("label"),
+                          F.lit(None).cast("double").alias("prediction"))
+    counts = scored.unionByName(bad).agg(
+        F.count_if(F.col("_valid")).alias("rows"), F.count_if(~F.col("_valid")).alias("rejected"),
+        F.count_if(F.col("_valid") & (F.col("label") != F.col("prediction"))).alias("errors"))
+    result = materialize(counts.select("rows", "rejected", "errors",
+                                       F.try_divide(F.col("errors").cast("double"), F.col("rows"))
+                                       .alias("training_error")))
     points.unpersist()
     return result
 
