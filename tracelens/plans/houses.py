@@ -9,6 +9,8 @@ features, and the models have no intercept.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ FEATURES = ["baths", "beds", "sqft"]
 LABEL = "price"
 SEED = 1234
 
+log = logging.getLogger(__name__)
+
 
 def parse_house_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, rejected)``: named string fields of data lines; lines with fewer
@@ -77,7 +81,9 @@ def house_price_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test lines with their price and the least-squares prediction."""
     examples = house_examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    weights, _ = fit_house_weights(examples)
+    weights, n = fit_house_weights(examples)
+    log.info("house price weights from %d training sales: %s", n,
+             ", ".join(f"{f}={w:.6g}" for f, w in zip(weights.features, weights.weights)))
     test = examples.where(~F.col("is_train"))
     result = materialize(score_linear(test, weights).select("line_no", LABEL, "prediction"))
     examples.unpersist()
