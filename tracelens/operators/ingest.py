@@ -147,12 +147,17 @@ def assess(with_layout: DataFrame) -> DataFrame:
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each file's header layout to its lines (files without a header are dropped).
 
-    ``headers`` has one row per file (``file_name, header``). Line counts per
-    file decide which files are hot; their lines are salted across tasks by
+    ``headers`` has one row per file (``file_name, header`` and optionally its
+    line count ``_lines``, else counted here). Line counts per file decide
+    which files are hot; their lines are salted across tasks by
     ``attach_group_stats``.
     """
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-    stats = header_layout(counts.join(headers.select("file_name", "header"), "file_name"))
+    if "_lines" in headers.columns:
+        with_counts = headers.select("file_name", "header", "_lines")
+    else:
+        counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+        with_counts = counts.join(headers.select("file_name", "header"), "file_name")
+    stats = header_layout(with_counts)
     return attach_group_stats(lines, stats, ["file_name"], "_lines", salt_source=["file_name", "line_no"]) \
         .drop("_lines")
 
