@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tracelens.operators import records
 from tracelens.operators.models import LinearWeights, fit_logistic, score_logistic, weights_of
-from tracelens.session import materialize
+from tracelens.session import small_result
 from tracelens.sources.tables import read_table
 
 TABLE = "point_lines"
@@ -64,7 +64,7 @@ def point_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scored.unionByName(bad).agg(
         F.count_if(F.col("_valid")).alias("rows"), F.count_if(~F.col("_valid")).alias("rejected"),
         F.count_if(F.col("_valid") & (F.col("label") != F.col("prediction"))).alias("errors"))
-    result = materialize(counts.select("rows", "rejected", "errors",
+    result = small_result(counts.select("rows", "rejected", "errors",
                                        F.try_divide(F.col("errors").cast("double"), F.col("rows"))
                                        .alias("training_error")))
     points.unpersist()

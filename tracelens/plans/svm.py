@@ -12,7 +12,7 @@ from tracelens.operators import records
 from tracelens.operators.metrics import confusion_aggregates, rate_columns
 from tracelens.operators.models import LinearWeights, fit_logistic_vectors
 from tracelens.operators.sampling import with_draw
-from tracelens.session import materialize
+from tracelens.session import small_result
 from tracelens.sources.tables import read_table
 
 TABLE = "svm_lines"
@@ -55,7 +55,7 @@ def svm_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     test = ~F.col("is_train")
     agg = scored.agg(F.count_if(F.col("is_train")).alias("train_rows"), F.count_if(test).alias("test_rows"),
                      *confusion_aggregates(F.when(test, F.col("label")), F.when(test, F.col("prediction"))))
-    result = materialize(agg.select("train_rows", "test_rows", "tp", "fp", "fn", "tn", *rate_columns()))
+    result = small_result(agg.select("train_rows", "test_rows", "tp", "fp", "fn", "tn", *rate_columns()))
     drawn.unpersist()
     return result
 

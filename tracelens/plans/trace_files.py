@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.operators import impute, ingest
 from tracelens.plans.traces import fit_trace_model, split_metrics
-from tracelens.session import materialize, new_job_folder
+from tracelens.session import new_job_folder, small_result
 from tracelens.sources.tables import read_table
 
 TABLE = "trace_file_lines"
@@ -67,7 +67,7 @@ def trace_files_classification(spark: SparkSession, data_dir: str, folder: str |
     features = list(ingest.COUNTERS)
     filled = impute.fill_zero(typed, features)
     run = fit_trace_model(filled, features, key=KEY)
-    result = materialize(split_metrics(run.scored()))
+    result = small_result(split_metrics(run.scored()))
     run.release()
     return result
 

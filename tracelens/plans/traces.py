@@ -31,7 +31,7 @@ from tracelens.operators.models import (LinearWeights, assemble, fit_logistic, s
                                         weights_of)
 from tracelens.operators.sampling import feature_key, split_part, with_draw
 from tracelens.operators.schema import col, merge_by_name, with_source
-from tracelens.session import materialize, new_job_folder
+from tracelens.session import new_job_folder, small_result
 from tracelens.sources.csv import write_csv_folder
 from tracelens.sources.tables import read_table
 
@@ -74,8 +74,8 @@ def _drop_keys(df: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a small result in the shared checkpoint folder (cuts lineage)."""
-    return materialize(df)
+    """Compute a small, fixed-size result now, while its inputs are cached."""
+    return small_result(df)
 
 
 # --------------------------------------------------------------------- merging
