@@ -213,3 +213,17 @@ def test_text_libsvm_and_literal_sources(spark, tmp_path):
 
     numbers = from_values(spark, [1, 2, 3, 4], "value bigint")
     assert numbers.agg(F.sum("value")).first()[0] == 10
+
+
+def test_hot_key_set_respects_its_bound(spark):
+    from tracelens.operators.groups import hot_groups
+
+    # 2,000 keys of 5 rows each (2% of rows per key at most): with a 10% share
+    # at most 10 keys may be hot, and here none is.
+    rows = spark.range(10_000).select((F.col("id") % 2000).alias("k"))
+    stats = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).persist()
+    assert hot_groups(stats, ["k"], "n", hot_share=0.1).count() == 0
+    skewed = spark.range(10_000).select(F.when(F.col("id") < 4000, 0).otherwise(F.col("id")).alias("k"))
+    skewed_stats = skewed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).persist()
+    hot = hot_groups(skewed_stats, ["k"], "n", hot_share=0.1).collect()
+    assert [r["k"] for r in hot] == [0] and len(hot) <= 10
