@@ -72,7 +72,7 @@ def find_phrases(index: DataFrame, phrase_words: DataFrame, slack: int = 0) -> D
     rare = places.filter("rank <= 2").select("item", "phrase", "size", "offset", "term", "rank")
     starts = (index.join(small_side(rare), "term").withColumn("moved", near).filter("rank = 2 or moved = 0")
               .groupBy("doc", "item", "phrase", "size", (F.col("at") - F.col("offset") + F.col("moved")).alias("start"))
-              .agg(F.count_distinct("rank").alias("lists")).filter("lists = least(2, size) and start >= 0"))
+              .agg(F.count_distinct("rank").alias("lists")).filter(f"lists = least(2, size) and start >= -{slack}"))
     starts = written(starts.select("doc", "item", "phrase", "start"), "phrase-starts")
     expected = (starts.join(small_side(places), ["item", "phrase"]).withColumn("moved", near).filter("rank > 1 or moved = 0")
                 .withColumn("at", (F.col("start") + F.col("offset") + F.col("moved")).cast("int")))

@@ -81,10 +81,27 @@ def sampled(hashes: PrefixHashes, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return least[first], starts[first], starts[last]
 
 
+def known_repeats(seed: np.ndarray, around: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Mask of samples whose surroundings an earlier one of the same arrays has."""
+    both = seed.view(np.uint64) * np.uint64(3) + around.view(np.uint64)
+    order = np.argsort(both)
+    new = run_starts(both[order])
+    several = order[~(new & np.append(new[1:], True))]
+    several = several[np.lexsort((place[several], doc[several], around[several], seed[several]))]
+    known = np.zeros(len(seed), bool)
+    groups = run_starts(seed[several], around[several])
+    firsts = np.maximum.accumulate(np.where(groups, np.arange(len(several)), 0))
+    known[several] = (doc[several] != doc[several[firsts]]) | (place[several] != place[several[firsts]])
+    return known
+
+
 def sample_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc, part, text) to one row for each sample: hashes of the sampled
-    substring and of all strings it stands for, document and place."""
+    substring and of all strings it stands for, document and place, and whether
+    it is a known repeat. Those need no comparison, so that of a passage with
+    very many copies each batch sends one on."""
     for batch in batches:
+        found = [np.zeros((4, 0), np.int64)]
         data, offsets = text_bytes(batch.column("text"))
         doc, part = (batch.column(c).to_numpy() for c in ("doc", "part"))
         for start, stop in tiles(offsets, LENGTH - 1):
@@ -94,13 +111,13 @@ def sample_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             at, first, last = sampled(hashes, np.minimum(offsets[owner + 1], stop) - start)
             of = owner[first]
             place = packed(part[of], first + start - offsets[of], last - first + 1, at - first)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                hashes.of(at, SEED).view(np.int64), hashes.of(first, last - first + LENGTH).view(np.int64), doc[of], place)],
-                names=["seed", "around", "doc", "place"])
+            found.append(np.stack([hashes.of(at, SEED).view(np.int64), hashes.of(first, last - first + LENGTH).view(np.int64), doc[of], place]))
+        rows = np.concatenate(found, axis=1)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(known_repeats(*rows))], names=["seed", "around", "doc", "place", "known"])
 
 
 def settle_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From samples in order of (seed, around, doc, place), those that aren't
+    """From samples in order of (known, seed, around, doc, place), those that aren't
     new: ``repeat`` true if an earlier sample has the same surroundings, false
     if only the seed recurs, so that its strings must be compared one by one."""
     held: np.ndarray | None = None  # the first sample of the last seed so far, while its seed has no other surroundings
@@ -108,6 +125,8 @@ def settle_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     several = False
     for batch in batches:
         rows = np.stack([batch.column(c).to_numpy() for c in ("seed", "around", "doc", "place")])
+        known = batch.column("known").to_numpy(zero_copy_only=False)
+        settled, rows = rows[:, known], rows[:, ~known]
         rows = np.concatenate([before, rows], axis=1)
         new = run_starts(*rows)
         new[: before.shape[1]] = False
@@ -116,7 +135,7 @@ def settle_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         new_seed = run_starts(rows[0])
         new_seed[: before.shape[1]] = False
         before = rows[:, -1:] if rows.shape[1] else before
-        repeats = rows[:, new & ~new_around]
+        repeats = np.concatenate([settled, rows[:, new & ~new_around]], axis=1)
         firsts, heads = rows[:, new_around], new_seed[new_around]
         if held is not None and firsts.shape[1] and not heads[0]:
             several = True
@@ -289,9 +308,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     body = F.coalesce(text, F.lit(""))
     named = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc"), F.crc32(body).bitwiseAND((1 << 19) - 1).alias("part"),
                         body.alias("text"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("record"))
-    samples = named.select("doc", "part", "text").mapInArrow(sample_documents, "seed long, around long, doc long, place long")
-    order = ["seed", "around", "doc", "place"]
-    settled = written(samples.repartition("seed").sortWithinPartitions(*order)
+    samples = named.select("doc", "part", "text").mapInArrow(sample_documents, "seed long, around long, doc long, place long, known boolean")
+    order = ["known", "seed", "around", "doc", "place"]
+    settled = written(samples.repartition(F.when(F.col("known"), F.xxhash64("doc", "place")).otherwise(F.col("seed"))).sortWithinPartitions(*order)
                       .mapInArrow(settle_samples, "doc long, place long, repeat boolean"), "repeat-samples")
 
     part = F.shiftright("place", OFFSET_BITS + 2 * SPAN_BITS).alias("part")
