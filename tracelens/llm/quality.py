@@ -110,17 +110,17 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
                                  *[(spread[i] * spread[i] + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
                                    for i in range(len(names)) for j in range(i + 1)])
     for _ in range(ROUNDS):
-        near = vectors.join(written(whitening(estimates), "quality-estimates"), "cell").withColumn("d", distance())
+        near = vectors.join(small_side(written(whitening(estimates), "quality-estimates")), "cell").withColumn("d", distance())
         core = near.groupBy("cell").agg(F.percentile_approx("d", CORE_SHARE).alias("limit"), F.percentile_approx("d", 0.5).alias("middle"))
-        moments = near.join(written(core, "quality-cores"), "cell").filter("d <= limit").groupBy("cell").agg(
+        moments = near.join(small_side(written(core, "quality-cores")), "cell").filter("d <= limit").groupBy("cell").agg(
             *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"v_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
         estimates = moments.select("cell", *[f"m_{i}" for i in range(len(names))],
                                    *[(F.col(f"v_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
                                      for i in range(len(names)) for j in range(i + 1)])
     final = written(whitening(estimates), "quality-estimates")
-    middle = vectors.join(final, "cell").groupBy("cell").agg(F.percentile_approx(distance(), 0.5).alias("middle"))
-    return final.join(middle, "cell")
+    middle = vectors.join(small_side(final), "cell").groupBy("cell").agg(F.percentile_approx(distance(), 0.5).alias("middle"))
+    return written(final.join(middle, "cell"), "quality-estimates")
 
 
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -140,10 +140,10 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     cells = written(sizes.select(*group, F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct(*group))).otherwise(F.to_json(F.struct("lang"))).alias("cell")),
                     "quality-cells")
     vectors = (keyed.filter("not base_failed").select("*", *[make().alias(name) for name, (make, _) in VECTOR.items()])
-               .join(cells, group))
+               .join(small_side(cells), group))
     scaled = distance() * F.lit(CHI2_MEDIAN) / F.greatest("middle", F.lit(CHI2_MEDIAN))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = vectors.join(robust_estimates(vectors), "cell").select(*columns, scaled.alias("distance"), "row")
+    judged = vectors.join(small_side(robust_estimates(vectors)), "cell").select(*columns, scaled.alias("distance"), "row")
     failed = found.filter("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), "row")
     out = judged.unionByName(failed).withColumn("kept", F.coalesce(F.col("distance") <= CHI2_LIMIT, F.lit(False)))
     return out.select(F.col("doc_id").alias(doc_id), *columns[1:], "distance", "kept", "row")
