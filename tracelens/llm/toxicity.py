@@ -25,7 +25,7 @@ BUCKETS, SIZE = 1 << 16, 12
 WIDTHS, FILTERS = (1, 2, 3), 6
 EPOCHS, BATCH, RATE = 4, 64, 0.02
 #: Labelled documents to learn from at most, and the words such a document may have.
-LEARN_DOCUMENTS, LEARN_WORDS = 20_000, 10_000
+LEARN_DOCUMENTS, LEARN_WORDS = 12_000, 5_000
 #: Documents a word must be in to be learned; others stay neutral.
 LEAST_DOCUMENTS = 3
 #: Every so-many-th document settles the thresholds; a language with fewer of them shares the common one.
@@ -181,9 +181,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
     rows = (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).filter("text is not null").join(F.broadcast(sample), "doc_id")
             .mapInArrow(hashed, "doc_id long, toxic int, lang string, words array<int>").filter(F.size("words") <= 2 * LEARN_WORDS))
-    found = rows.toPandas().sort_values("doc_id", kind="stable")
-    toxic, spoken = found["toxic"].to_numpy(int), found["lang"].to_numpy(str)
-    texts = [np.asarray(words, np.int32).reshape(2, -1) for words in found["words"]]
+    found = rows.toArrow().sort_by("doc_id")
+    toxic, spoken = found["toxic"].to_numpy(), np.array(found["lang"].to_pylist(), str)
+    texts = [words.values.to_numpy().reshape(2, -1) for words in found["words"]]
     if len(np.unique(toxic)) < 2:
         return None
     aside = np.arange(len(texts)) % SETTLE_EVERY == 0
