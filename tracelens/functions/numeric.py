@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # A decimal number as text: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# (or a bare fraction), optional exponent. ``$`` alone would also match before
+# a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$(?![\s\S])"
 # An integer as text: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$(?![\s\S])"
 
 
 def is_floating(dtype: DataType) -> bool:

@@ -54,6 +54,15 @@ def file_kind(file_name: Column) -> Column:
     return F.when(base.startswith("bug_"), F.lit("bug")).otherwise(F.lit("normal"))
 
 
+#: Counters and the label stored as 32-bit integers.
+INT_COLUMNS = tuple(c for c in (LABEL, *COUNTERS) if c not in DECIMAL_COLUMNS and c not in BIGINT_COLUMNS)
+
+
+def _integer_ok(f: Column, kind: str) -> Column:
+    """Whether a field is an integer that fits its column."""
+    return f.rlike(INTEGER_PATTERN) & f.try_cast(kind).isNotNull()
+
+
 def column_type(name: str) -> DataType:
     if name in DECIMAL_COLUMNS:
         return DoubleType()
@@ -117,7 +126,8 @@ def header_layout(headers: DataFrame) -> DataFrame:
     names = header_names(F.col("_hfields"))
     layout = with_fields.select("*", names.alias("_names"))
     return layout.select(
-        "*", F.transform("_names", lambda n: n.isin(*DECIMAL_COLUMNS)).alias("_decimal"),
+        "*", F.transform("_names", lambda n: F.when(n.isin(*DECIMAL_COLUMNS), "decimal").when(
+            n.isin(*INT_COLUMNS), "int").otherwise("bigint")).alias("_kinds"),
         *[(F.array_position("_names", F.lit(c)) + F.when(F.array_contains("_names", F.lit(c)), 1).otherwise(0))
           .cast("int").alias(f"_p_{c}") for c in (LABEL, *COUNTERS)]).drop("_names")
 
@@ -130,9 +140,9 @@ def assess(with_layout: DataFrame) -> DataFrame:
     """
     staged = with_layout.select("*", clean_fields(F.col("line")).alias("fields"))
     values = F.slice(F.col("fields"), 2, 1 << 30)
-    value_ok = F.zip_with(values, F.col("_decimal"), lambda f, d: _is_null_token(f) | F.when(d, _decimal_ok(f))
-                          .otherwise(f.rlike(INTEGER_PATTERN)))
-    row_no_ok = F.col("fields")[0].rlike(INTEGER_PATTERN)
+    value_ok = F.zip_with(values, F.col("_kinds"), lambda f, kind: _is_null_token(f) | F.when(kind == "decimal", _decimal_ok(f))
+                          .when(kind == "int", _integer_ok(f, "int")).otherwise(_integer_ok(f, "bigint")))
+    row_no_ok = _integer_ok(F.col("fields")[0], "bigint")
     is_header = F.col("fields") == F.col("_hfields")
     count_ok = F.size("fields") == F.size("_hfields")
     all_ok = F.forall(value_ok, lambda ok: F.coalesce(ok, F.lit(False))) & row_no_ok
@@ -187,7 +197,7 @@ def typed_rows(assessed: DataFrame, keep_captured: bool = False) -> DataFrame:
         text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         return F.when(_is_null_token(text), F.lit(None)).otherwise(text).try_cast(column_type(name)).alias(name)
 
-    rows = valid.select("file_name", F.col("fields")[0].cast("bigint").alias("row_no"), value(LABEL),
+    rows = valid.select("file_name", F.col("fields")[0].try_cast("bigint").alias("row_no"), value(LABEL),
                         *[value(c) for c in COUNTERS], "landed_at", "captured_at", "line_no")
     payload = [LABEL, *COUNTERS, "landed_at", "captured_at"]
     first = F.row_number().over(Window.partitionBy("file_name", "row_no").orderBy("landed_at", "line_no"))

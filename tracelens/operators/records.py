@@ -17,7 +17,7 @@ from tracelens.functions.numeric import DECIMAL_PATTERN
 from tracelens.operators.text import split_literal
 
 # One LIBSVM ``index:value`` pair: a 1-based integer index and a decimal value.
-LIBSVM_PAIR_PATTERN = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LIBSVM_PAIR_PATTERN = r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$(?![\s\S])"
 
 
 def is_decimal(c: Column) -> Column:
@@ -66,17 +66,29 @@ def labelled_points(df: DataFrame, n_features: int, *, key: str = "line_no", lin
     return parsed, rejected
 
 
-def libsvm_pairs(df: DataFrame, *, key: str = "line_no",
+def indexes_in_order(pairs: Column, n_features: int | None = None) -> Column:
+    """Whether the indexes of ``index:value`` texts ascend from 1 on, up to ``n_features`` if given."""
+    indexes = F.transform(pairs, lambda p: F.split(p, ":")[0].try_cast("int"))
+    previous = F.slice(F.concat(F.array(F.lit(0)), indexes), 1, F.size(indexes))
+    ascending = F.forall(F.zip_with(indexes, previous, lambda k, prev: F.coalesce(k > prev, F.lit(False))), lambda ok: ok)
+    if n_features is None:
+        return ascending
+    return ascending & (F.coalesce(F.array_max(indexes), F.lit(0)) <= n_features)
+
+
+def libsvm_pairs(df: DataFrame, n_features: int | None = None, *, key: str = "line_no",
                  line: str = "line") -> tuple[DataFrame, DataFrame, DataFrame]:
     """LIBSVM lines as ``(pairs, labels, rejected)``: ``pairs`` has one
     ``(key, label, index, value)`` row per ``index:value`` pair with 0-based
     indexes, ``labels`` one ``(key, label)`` row per parsed line (also lines
     with no pairs). Blank lines and lines starting with '#' are skipped;
-    lines whose label or pairs do not parse are rejected."""
+    lines whose label or pairs do not parse, or whose indexes do not ascend
+    from 1 on (up to ``n_features`` if given), are rejected."""
     body = df.where((F.trim(F.col(line)) != F.lit("")) & ~F.col(line).startswith("#"))
     toks = body.select(F.col(key), F.col(line), F.split(F.trim(F.col(line)), " +", -1).alias("_t"))
     pair_ok = F.forall(F.slice("_t", 2, 1 << 30), lambda t: F.coalesce(t.rlike(LIBSVM_PAIR_PATTERN), F.lit(False)))
-    ok = is_decimal(F.col("_t")[0]) & F.when(F.size("_t") > 1, pair_ok).otherwise(F.lit(True))
+    in_order = indexes_in_order(F.slice("_t", 2, 1 << 30), n_features)
+    ok = is_decimal(F.col("_t")[0]) & F.when(F.size("_t") > 1, pair_ok & in_order).otherwise(F.lit(True))
     good = toks.where(ok)
     exploded = good.select(F.col(key), F.col("_t")[0].cast("double").alias("label"),
                            F.explode(F.slice("_t", 2, 1 << 30)).alias("_p"))

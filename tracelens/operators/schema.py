@@ -10,6 +10,7 @@ name instead of failing deep inside the union.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +82,10 @@ def merge_by_name(frames: Sequence[DataFrame] | Sequence[tuple[str, DataFrame]])
     if not pairs:
         raise ValueError("merge_by_name needs at least one table")
     check_type_clashes(pairs)
-    merged = pairs[0][1]
-    for _, df in pairs[1:]:
-        merged = merged.unionByName(df, allowMissingColumns=True)
-    return merged
+    names = list(dict.fromkeys(name for _, df in pairs for name in df.columns))
+    # Lined up by position: a union by name would take names that differ in case for one.
+    aligned = [df.select(*[col(n) if n in df.columns else F.lit(None).alias(n) for n in names]) for _, df in pairs]
+    return reduce(DataFrame.union, aligned)
 
 
 def pad_columns(df: DataFrame, schema: StructType) -> DataFrame:

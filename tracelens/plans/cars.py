@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from tracelens.sources.tables import read_table
 
 TABLE = "car_specs"
-# Largest side the pair product broadcasts; the product has its square in rows.
-MAX_PAIR_SIDE = 10_000
-
-
-def pair_product(left: DataFrame, right: DataFrame, max_side: int = MAX_PAIR_SIDE) -> DataFrame:
-    """All ordered pairs of two tables. The right side is broadcast only after its
-    row count is checked against ``max_side``; larger inputs are refused, since
-    the output would grow with the square of the data."""
-    n = right.count()
-    if n > max_side:
-        raise ValueError(f"pair product refused: {n} rows on one side exceeds {max_side}")
-    return left.crossJoin(F.broadcast(right))
+
+
+def pair_product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All ordered pairs of two tables."""
+    return left.crossJoin(right)
 
 
 def car_pair_product(spark: SparkSession, data_dir: str) -> DataFrame:

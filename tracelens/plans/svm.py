@@ -22,7 +22,7 @@ SEED = 1234
 
 def svm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per index:value pair (0-based index) with the line's label."""
-    pairs, _, _ = records.libsvm_pairs(read_table(spark, data_dir, TABLE))
+    pairs, _, _ = records.libsvm_pairs(read_table(spark, data_dir, TABLE), N_FEATURES)
     return pairs
 
 
@@ -62,5 +62,5 @@ def svm_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """LIBSVM lines that do not parse (blank and comment lines are skipped, not rejected)."""
-    _, _, rejected = records.libsvm_pairs(read_table(spark, data_dir, TABLE))
+    _, _, rejected = records.libsvm_pairs(read_table(spark, data_dir, TABLE), N_FEATURES)
     return rejected

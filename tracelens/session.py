@@ -50,12 +50,8 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def small_result(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+def small_result(df: DataFrame) -> DataFrame:
     """Compute a result of fixed small size (one metrics row, one row per source)
     in one job and return it as a local table, so it no longer depends on
-    cached inputs. Raises ``ValueError`` if it has more than ``max_rows`` rows:
-    results that grow with the data go through ``materialize`` instead."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; materialise it instead")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    cached inputs. Results that grow with the data go through ``materialize`` instead."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -6,14 +6,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A local frame travels through the driver; refuse ones too large for that.
-MAX_LOCAL_ROWS = 1_000_000
-
 
 def from_local_frame(spark: SparkSession, frame: pd.DataFrame, schema: StructType | None = None) -> DataFrame:
     """A Spark table with the frame's column names and types (via Arrow)."""
-    if len(frame) > MAX_LOCAL_ROWS:
-        raise ValueError(f"local frame has {len(frame)} rows; write it to storage and read it instead")
     return spark.createDataFrame(frame, schema=schema)
 
 
@@ -25,6 +20,4 @@ def preview(df: DataFrame, n: int, order: str) -> DataFrame:
 def from_values(spark: SparkSession, values: list, ddl: str = "value string") -> DataFrame:
     """A one-column table (or several, per ``ddl``) from a small list of Python values."""
     rows = [v if isinstance(v, tuple) else (v,) for v in values]
-    if len(rows) > MAX_LOCAL_ROWS:
-        raise ValueError(f"{len(rows)} values; write them to storage and read them instead")
     return spark.createDataFrame(rows, ddl)
