@@ -28,6 +28,13 @@ def _types(df: DataFrame, columns: Sequence[str]):
     return types
 
 
+def without_nan(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace NaN feature values with null."""
+    types = _types(df, features)
+    wanted = set(features)
+    return df.select(*[present(col(c), types[c]).alias(c) if c in wanted else col(c) for c in df.columns])
+
+
 def fill_zero(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace null (and NaN) feature values with 0, keeping each column's type."""
     types = _types(df, features)

@@ -76,6 +76,28 @@ def indexes_in_order(pairs: Column, n_features: int | None = None) -> Column:
     return ascending & (F.coalesce(F.array_max(indexes), F.lit(0)) <= n_features)
 
 
+def _libsvm_tokens(df: DataFrame, n_features: int | None, key: str, line: str) -> DataFrame:
+    """Lines that are neither blank nor comments, their tokens ``_t``, and whether they are valid, ``_ok``."""
+    body = df.where((F.trim(F.col(line)) != F.lit("")) & ~F.col(line).startswith("#"))
+    toks = body.select(F.col(key), F.col(line), F.split(F.trim(F.col(line)), " +", -1).alias("_t"))
+    pairs = F.slice("_t", 2, 1 << 30)
+    pair_ok = F.forall(pairs, lambda t: F.coalesce(t.rlike(LIBSVM_PAIR_PATTERN), F.lit(False)))
+    ok = is_decimal(F.col("_t")[0]) & F.when(F.size("_t") > 1, pair_ok & indexes_in_order(pairs, n_features)).otherwise(F.lit(True))
+    return toks.withColumn("_ok", ok)
+
+
+def binary_libsvm_lines(df: DataFrame, n_features: int, *, key: str = "line_no",
+                        line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """LIBSVM lines labelled 0 or 1 with finite values, as ``(lines, rejected)``; tokens
+    of the lines kept are separated by single spaces."""
+    toks = _libsvm_tokens(df, n_features, key, line)
+    finite = F.forall(F.slice("_t", 2, 1 << 30), lambda t: F.coalesce(
+        F.abs(F.split(t, ":")[1].try_cast("double")) < F.lit(float("inf")), F.lit(False)))
+    ok = F.when(F.col("_ok"), F.col("_t")[0].try_cast("double").isin(0.0, 1.0) & finite).otherwise(F.lit(False))
+    return (toks.where(ok).select(F.col(key), F.array_join("_t", " ").alias(line)),
+            toks.where(~ok).select(F.col(key), F.col(line), F.lit("not_libsvm").alias("reason")))
+
+
 def libsvm_pairs(df: DataFrame, n_features: int | None = None, *, key: str = "line_no",
                  line: str = "line") -> tuple[DataFrame, DataFrame, DataFrame]:
     """LIBSVM lines as ``(pairs, labels, rejected)``: ``pairs`` has one
@@ -84,19 +106,15 @@ def libsvm_pairs(df: DataFrame, n_features: int | None = None, *, key: str = "li
     with no pairs). Blank lines and lines starting with '#' are skipped;
     lines whose label or pairs do not parse, or whose indexes do not ascend
     from 1 on (up to ``n_features`` if given), are rejected."""
-    body = df.where((F.trim(F.col(line)) != F.lit("")) & ~F.col(line).startswith("#"))
-    toks = body.select(F.col(key), F.col(line), F.split(F.trim(F.col(line)), " +", -1).alias("_t"))
-    pair_ok = F.forall(F.slice("_t", 2, 1 << 30), lambda t: F.coalesce(t.rlike(LIBSVM_PAIR_PATTERN), F.lit(False)))
-    in_order = indexes_in_order(F.slice("_t", 2, 1 << 30), n_features)
-    ok = is_decimal(F.col("_t")[0]) & F.when(F.size("_t") > 1, pair_ok & in_order).otherwise(F.lit(True))
-    good = toks.where(ok)
+    toks = _libsvm_tokens(df, n_features, key, line)
+    good = toks.where("_ok")
     exploded = good.select(F.col(key), F.col("_t")[0].cast("double").alias("label"),
                            F.explode(F.slice("_t", 2, 1 << 30)).alias("_p"))
     pairs = exploded.select(F.col(key), "label",
                             (F.split("_p", ":")[0].cast("int") - 1).alias("index"),
                             F.split("_p", ":")[1].cast("double").alias("value"))
     labels = good.select(F.col(key), F.col("_t")[0].cast("double").alias("label"))
-    rejected = toks.where(~ok).select(F.col(key), F.col(line), F.lit("not_libsvm").alias("reason"))
+    rejected = toks.where("not _ok").select(F.col(key), F.col(line), F.lit("not_libsvm").alias("reason"))
     return pairs, labels, rejected
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType
+from pyspark.sql.types import DataType, NullType, NumericType, StructType
 
 
 class TypeClashError(ValueError):
@@ -36,7 +36,7 @@ def drop_index_column(df: DataFrame, name: str = "_c0") -> DataFrame:
 
 
 def _compatible(a: DataType, b: DataType) -> bool:
-    if a == b:
+    if a == b or isinstance(a, NullType) or isinstance(b, NullType):
         return True
     return isinstance(a, NumericType) and isinstance(b, NumericType)
 
@@ -47,7 +47,7 @@ def check_type_clashes(frames: Sequence[tuple[str, DataFrame]]) -> None:
     clashes: list[str] = []
     for label, df in frames:
         for field in df.schema.fields:
-            if field.name in seen:
+            if field.name in seen and not isinstance(seen[field.name][1], NullType):
                 first_label, first_type = seen[field.name]
                 if not _compatible(first_type, field.dataType):
                     clashes.append(

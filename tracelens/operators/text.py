@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,23 @@ def first_lines(df: DataFrame, n: int, order: str = "line_no") -> DataFrame:
     return df.orderBy(F.col(order)).limit(n)
 
 
+def with_neighbours(df: DataFrame, needle: str, *, block: int = 50_000) -> DataFrame:
+    """Lines holding ``needle`` with ``previous_line`` and ``next_line``, the lines
+    one position before and after (null at either end of the text).
+
+    ``position`` numbers all lines without gaps. Lines are compared within
+    blocks of positions; a line at the edge also goes to the next block.
+    """
+    def block_of(position: Column) -> Column:
+        return F.floor(position / F.lit(block))
+
+    position = F.col("position")
+    dealt = df.withColumn("_block", F.explode(F.array_distinct(F.array(*[block_of(position + d) for d in (-1, 0, 1)]))))
+    around = Window.partitionBy("_block").orderBy("position")
+    found = dealt.select("*", F.lag("line").over(around).alias("previous_line"), F.lead("line").over(around).alias("next_line"))
+    return lines_containing(found.where(F.col("_block") == block_of(position)), needle).drop("_block")
+
+
 def drop_lines_equal_to_first(df: DataFrame, order: str = "line_no", line: str = "line") -> DataFrame:
     """Remove every line equal to the first line (by ``order``), wherever it recurs.
 

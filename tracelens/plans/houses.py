@@ -56,11 +56,11 @@ def house_sales_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed examples (line_no, price, baths, beds, sqft) with the keyed 80/20 flag."""
+    """Typed examples (line_no, city, price, baths, beds, sqft) with the keyed 80/20 flag."""
     parsed, _ = parse_house_sales(read_table(spark, data_dir, TABLE))
-    typed, _ = records.decimal_columns(parsed.select("line_no", LABEL, *FEATURES), [LABEL, *FEATURES])
+    typed, _ = records.decimal_columns(parsed.select("line_no", "city", LABEL, *FEATURES), [LABEL, *FEATURES])
     drawn = with_draw(typed, ["line_no"], SEED)
-    return drawn.select("line_no", LABEL, *FEATURES, (F.col("u") < 0.8).alias("is_train"))
+    return drawn.select("line_no", F.trim("city").alias("city"), LABEL, *FEATURES, (F.col("u") < 0.8).alias("is_train"))
 
 
 def fit_house_weights(examples: DataFrame) -> tuple[LinearWeights, int]:
@@ -90,6 +90,27 @@ def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def house_price_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the least-squares model on the test sales: one row over all of
+    them (scope 'all') and one per city (scope 'city').
+
+    ``bias`` is the mean of prediction minus price. ``r2`` compares the squared
+    errors with those of the row's own mean price, and is null if its prices
+    are all equal.
+    """
+    examples = house_examples(spark, data_dir)
+    weights, _ = fit_house_weights(examples)
+    test = score_linear(examples.where(~F.col("is_train")), weights)
+    error, price = F.col("prediction") - F.col(LABEL), F.col(LABEL)
+    spread = F.when(F.min(price) < F.max(price), F.var_pop(price))
+    measures = [F.count(F.lit(1)).alias("sales"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+                (F.lit(1.0) - F.try_divide(F.avg(error * error), spread)).alias("r2")]
+    names = ["sales", "rmse", "mae", "bias", "r2"]
+    overall = test.agg(*measures).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("city"), *names)
+    return overall.unionByName(test.groupBy("city").agg(*measures).select(F.lit("city").alias("scope"), "city", *names))
+
+
 def house_price_iterative_fit(spark: SparkSession, data_dir: str, iterations: int = 10,
                               step: float = 0.2) -> DataFrame:
     """Plain gradient descent on the training sales (step/sqrt(i), no intercept),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.operators import profile, text
+from tracelens.session import new_job_folder
 from tracelens.sources.tables import read_table
+from tracelens.sources.text import read_text_lines, write_text_lines
 
 TABLE = "log_lines"
 
@@ -50,6 +52,19 @@ def log_text_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("union_count", F.col("first_count") + F.col("second_count"))
 
 
+def log_archive_search(spark: SparkSession, data_dir: str, needle: str = "error", folder: str | None = None) -> DataFrame:
+    """Archive the log as text files, then find every line of the archive that
+    contains ``needle``, with the lines around it.
+
+    ``position`` counts the lines of all files, in name order, from 1. A line that
+    holds a carriage return or line feed becomes several in a text file.
+    """
+    archive = folder or new_job_folder(spark, "log_archive")
+    write_text_lines(_lines(spark, data_dir), archive)
+    lines = read_text_lines(spark, archive).withColumnRenamed("line_no", "position")
+    return text.with_neighbours(lines, needle).select("position", "line", "previous_line", "next_line")
+
+
 def log_approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact non-empty token count and an HLL estimate of distinct words."""
     words = text.words(_lines(spark, data_dir))

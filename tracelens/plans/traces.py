@@ -32,7 +32,7 @@ from tracelens.operators.models import (LinearWeights, assemble, fit_logistic, s
 from tracelens.operators.sampling import feature_key, split_part, with_draw
 from tracelens.operators.schema import col, merge_by_name, with_source
 from tracelens.session import new_job_folder, small_result
-from tracelens.sources.csv import write_csv_folder
+from tracelens.sources.csv import read_csv_layout, untype_empty_columns, write_csv_folder
 from tracelens.sources.tables import read_table
 
 # Source name and table name of each export, in merge order.
@@ -128,6 +128,34 @@ def merged_trace_export(spark: SparkSession, data_dir: str, folder: str | None =
                           nanValue="NaN", nullValue="")
 
 
+#: Columns of the exports with the widest type that any of them uses.
+EXPORT_COLUMNS = {INDEX: "bigint", LABEL: "int", "n_syscall": "bigint", "n_malloc": "int", "n_free": "int",
+                  "stack_depth": "int", "cpu_ms": "double", "irq_count": "int", "mem_kb": "double", "n_lock": "int",
+                  "ctx_switches": "int", "retry_count": "int", "page_faults": "int"}
+
+
+def merge_csv_exports(spark: SparkSession, folders: Sequence[tuple[str, str]]) -> DataFrame:
+    """Merge CSV exports, given as (source, folder), by column name.
+
+    Each export is read by its own header, with types found from its values. An
+    unnamed first column is the row number. Raises ``TypeClashError`` with the
+    columns' names if text in one export meets numbers in another.
+    """
+    exports = [(source, untype_empty_columns(read_csv_layout(spark, folder))) for source, folder in folders]
+    merged = merge_exports(exports)
+    return merged.select(SOURCE, *[col(c).cast(kind).alias(c) for c, kind in EXPORT_COLUMNS.items()])
+
+
+def trace_csv_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each export as CSV with its row number unnamed, and merge those files by name."""
+    target = folder or new_job_folder(spark, "trace_csv")
+    folders = []
+    for source, df in read_exports(spark, data_dir):
+        folders.append((source, f"{target}/{source}"))
+        write_csv_folder(df.withColumnRenamed(INDEX, ""), folders[-1][1])
+    return merge_csv_exports(spark, folders)
+
+
 # ------------------------------------------------------------------- profiling
 
 def trace_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

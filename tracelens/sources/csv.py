@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 
 def read_csv_layout(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
@@ -24,6 +24,17 @@ def read_csv_layout(spark: SparkSession, path: str | list[str], schema: StructTy
     return reader.option("inferSchema", True).csv(path)
 
 
+def untype_empty_columns(df: DataFrame) -> DataFrame:
+    """Give text columns without any value no type at all, so that a merge takes
+    their type from the other tables. One pass over ``df``."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not texts:
+        return df
+    counts = df.agg(*[F.count(F.col(f"`{name}`")).alias(f"n{i}") for i, name in enumerate(texts)]).first()
+    empty = {name for name, n in zip(texts, counts) if n == 0}
+    return df.select(*[F.lit(None).alias(c) if c in empty else F.col(f"`{c}`") for c in df.columns])
+
+
 def _flat(df: DataFrame) -> DataFrame:
     """Render nested columns as JSON text, which CSV can hold."""
     cols = []
