@@ -13,7 +13,7 @@ header) is dropped. Any other line is data: its first field is the row
 number, the rest map to the header's names. A data line is quarantined with
 a reason when its field count differs from the header's ('field_count') or a
 non-null field is not a number of its column's kind ('not_numeric'; decimals
-for cpu_ms, mem_kb and temp_c, where ``nan`` and ``inf`` count as numbers,
+for cpu_ms, mem_kb and temp_c, where ``nan`` counts as a number,
 integers elsewhere, and the row number must be present).
 
 Deliveries: each (file, line_no) is assessed in its earliest landed delivery;
@@ -22,8 +22,8 @@ landed valid line.
 
 Everything is column expressions over arrays plus three aggregations (the
 earliest delivery per line, the header per file, the earliest line per row);
-the header reaches the lines through ``attach_group_stats``, so a file
-holding a large share of all lines is spread over many tasks.
+lines are dealt out by file and block of line numbers, so a file holding a
+large share of all lines is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
 from tracelens.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
-from tracelens.operators.groups import attach_group_stats
 
 # The counters a typed trace row carries, in output order.
 COUNTERS = ("n_syscall", "n_malloc", "n_free", "stack_depth", "cpu_ms", "irq_count", "mem_kb", "n_lock",
@@ -45,7 +44,8 @@ DECIMAL_COLUMNS = ("cpu_ms", "mem_kb", "temp_c")
 # Integer counters wide enough to need 64 bits.
 BIGINT_COLUMNS = ("net_tx_bytes", "net_rx_bytes")
 NULL_TOKENS = ("", "NA")
-SPECIAL_DECIMAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+# Line numbers that are parsed together.
+BLOCK = 4096
 
 
 def file_kind(file_name: Column) -> Column:
@@ -95,25 +95,37 @@ def _is_null_token(f: Column) -> Column:
 
 
 def _decimal_ok(f: Column) -> Column:
-    return f.rlike(DECIMAL_PATTERN) | f.rlike(SPECIAL_DECIMAL_PATTERN)
+    """Whether a field is ``nan`` or a decimal within the range of a double."""
+    return (F.lower(f) == "nan") | f.rlike(DECIMAL_PATTERN) & (F.abs(f.try_cast("double")) < F.lit(float("inf")))
+
+
+def _block() -> Column:
+    return F.floor(F.col("line_no") / F.lit(BLOCK))
 
 
 def earliest_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): its earliest landed delivery.
+    """One row per (file_name, line_no): its earliest landed delivery, with its ``_block``.
 
-    Keys are nearly unique, so a ranking window (one shuffle, one sort) is
-    cheaper than a two-phase aggregate that cannot combine anything map-side.
+    Lines are dealt out by file and block, which is also how their headers reach
+    them, so the text is shuffled once.
     """
-    rank = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("landed_at", "line"))
-    return lines.select("file_name", "line_no", "captured_at", "landed_at", "line", rank.alias("_rank")) \
-                .where(F.col("_rank") == 1).drop("_rank")
+    dealt = lines.select("file_name", "line_no", "captured_at", "landed_at", "line", _block().alias("_block")) \
+        .repartition("file_name", "_block")
+    rank = F.row_number().over(Window.partitionBy("file_name", "_block", "line_no").orderBy("landed_at", "line"))
+    return dealt.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header`` (its smallest-line_no line, CR removed) and ``_lines``."""
+    """Per file: ``header`` (its smallest-line_no line, CR removed) and the ``_blocks`` it has."""
     first = F.min_by(F.col("line"), F.struct("line_no", "landed_at", "line"))
-    return lines.groupBy("file_name").agg(without_cr(first).alias("header"),
-                                          F.count(F.lit(1)).alias("_lines"))
+    return lines.groupBy("file_name").agg(without_cr(first).alias("header"), F.collect_set(_block()).alias("_blocks"))
+
+
+def names_columns(line: Column) -> Column:
+    """Whether a line can be a header: no row number, and a name in every other field."""
+    fields = clean_fields(line)
+    named = F.forall(F.slice(fields, 2, 1 << 30), lambda f: ~(_is_null_token(f) | _decimal_ok(f)))
+    return fields[0].isin("", '""') & (F.size(fields) > 1) & named
 
 
 def header_layout(headers: DataFrame) -> DataFrame:
@@ -154,28 +166,16 @@ def assess(with_layout: DataFrame) -> DataFrame:
                          *positions, is_header.alias("is_header"), reason.alias("reason"))
 
 
-def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Attach each file's header layout to its lines (files without a header are dropped).
-
-    ``headers`` has one row per file (``file_name, header`` and optionally its
-    line count ``_lines``, else counted here). Line counts per file decide
-    which files are hot; their lines are salted across tasks by
-    ``attach_group_stats``.
-    """
-    if "_lines" in headers.columns:
-        with_counts = headers.select("file_name", "header", "_lines")
-    else:
-        counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
-        with_counts = counts.join(headers.select("file_name", "header"), "file_name")
-    stats = header_layout(with_counts)
-    return attach_group_stats(lines, stats, ["file_name"], "_lines", salt_source=["file_name", "line_no"]) \
-        .drop("_lines")
+def with_headers(firsts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Attach each file's header layout to its earliest deliveries, block by block, so
+    that a long file spreads over many tasks. Files without a header are dropped."""
+    layouts = header_layout(headers).withColumn("_block", F.explode("_blocks")).drop("_blocks")
+    return firsts.join(layouts, ["file_name", "_block"]).drop("_block")
 
 
 def assessed_lines(lines: DataFrame) -> DataFrame:
     """Earliest deliveries of every line, assessed against their file's header."""
-    firsts = earliest_deliveries(lines)
-    return assess(with_headers(firsts, file_headers(lines)))
+    return assess(with_headers(earliest_deliveries(lines), file_headers(lines)))
 
 
 def quarantine(assessed: DataFrame) -> DataFrame:
@@ -184,25 +184,29 @@ def quarantine(assessed: DataFrame) -> DataFrame:
                  .select("file_name", "line_no", "reason", "line")
 
 
-def typed_rows(assessed: DataFrame, keep_captured: bool = False) -> DataFrame:
-    """Valid data lines as typed trace rows, one per (file_name, row_no), earliest landed.
-
-    Every output column is one positional lookup, at the position its file's
-    layout gives.
-    """
-    valid = assessed.where(~F.col("is_header") & F.col("reason").isNull())
-
+def typed_values(assessed: DataFrame, *extra: str) -> DataFrame:
+    """Row number, label and counters of each line as numbers, with both times, ``line_no``
+    and the columns named in ``extra``. Each value is looked up at the position that its
+    file's layout gives."""
     def value(name: str) -> Column:
         pos = F.col(f"_p_{name}")
         text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         return F.when(_is_null_token(text), F.lit(None)).otherwise(text).try_cast(column_type(name)).alias(name)
 
-    rows = valid.select("file_name", F.col("fields")[0].try_cast("bigint").alias("row_no"), value(LABEL),
-                        *[value(c) for c in COUNTERS], "landed_at", "captured_at", "line_no")
-    payload = [LABEL, *COUNTERS, "landed_at", "captured_at"]
+    return assessed.select("file_name", F.col("fields")[0].try_cast("bigint").alias("row_no"), value(LABEL),
+                           *[value(c) for c in COUNTERS], "landed_at", "captured_at", "line_no", *extra)
+
+
+def first_rows(rows: DataFrame) -> DataFrame:
+    """One of the valid rows with the same (file_name, row_no): the earliest landed, then the smallest line_no."""
     first = F.row_number().over(Window.partitionBy("file_name", "row_no").orderBy("landed_at", "line_no"))
-    out = rows.withColumn("_first", first).where(F.col("_first") == 1).select("file_name", "row_no", *payload)
-    return out if keep_captured else out.drop("captured_at")
+    return rows.withColumn("_first", first).where(F.col("_first") == 1).drop("_first")
+
+
+def typed_rows(assessed: DataFrame) -> DataFrame:
+    """Valid data lines as typed trace rows, one per (file_name, row_no)."""
+    valid = assessed.where(~F.col("is_header") & F.col("reason").isNull())
+    return first_rows(typed_values(valid)).select("file_name", "row_no", LABEL, *COUNTERS, "landed_at")
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

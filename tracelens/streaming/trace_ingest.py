@@ -1,195 +1,136 @@
 """Streaming ingest of delivered trace lines, with optional scoring and hourly counts.
 
-Lines (``file_name, line_no, captured_at, landed_at, line``) arrive in
-landing files, in landing order. The query has two steps:
-
-1. **First deliveries, in the stream.** Lines are grouped by (file, block of
-   ``BLOCK`` line numbers) and ``applyInPandasWithState`` keeps, per group,
-   the set of line numbers already emitted. Each batch emits the earliest
-   delivery of every line not seen before and drops redeliveries. State per
-   key is bounded by the block size, each batch touches only its own keys
-   (point lookups in the checkpointed state store), and a file holding a
-   large share of all lines spreads over many keys.
-2. **Parsing, in ``foreachBatch``.** New lines get their file's header (from
-   this batch or the small ``headers`` table of earlier ones; lines of files
-   whose header has not landed wait in ``waiting``), are assessed exactly as
-   the batch ingest does, and the batch writes ``quarantine`` and ``typed``
-   rows (one per file and row number within the batch), plus optional
-   running confusion counts of a saved linear model (``scores``) and hourly
-   label counts (``hourly``, late rows in ``late``).
-
-The final tables equal the batch ingest over all lines, whatever the batch
-boundaries and however often the job is stopped and restarted. (Two
-different lines of one file that carry the same row number and land in
-different batches are both kept; within a batch the earliest wins.)
+Lines (``file_name, line_no, captured_at, landed_at, line``) arrive in landing
+files. Each micro-batch gives its lines the header of their file, from this
+batch or from the ``headers`` table of earlier ones, assesses them exactly as
+the batch ingest does and appends them to ``parsed``. Lines whose header has
+not landed go to ``waiting``.
+
+Redeliveries and repeated row numbers may be batches apart. Readers settle them:
+of each line the earliest landed delivery counts, of each row number the
+earliest valid line, and waiting lines are parsed by the header that landed
+since. So every result equals the batch ingest over the lines landed so far,
+whatever the batch boundaries and however often the job is stopped and
+restarted, and a batch costs no more when the history is long.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
-from tracelens.operators import impute, ingest
+from tracelens.operators import ingest
 from tracelens.operators.metrics import confusion_aggregates
 from tracelens.operators.models import LinearWeights, predict_class
 from tracelens.streaming.batches import read_batches, write_batch
 
-KEY_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
+HEADER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("header", StringType())])
+LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                          StructField("captured_at", TimestampNTZType()), StructField("landed_at", TimestampNTZType()),
+                          StructField("line", StringType())])
+#: Typed values of every line; ``reason`` is null for valid rows, 'header' for headers,
+#: and ``line`` is kept for bad lines only.
+PARSED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("row_no", LongType())]
+    + [StructField(c, ingest.column_type(c)) for c in (ingest.LABEL, *ingest.COUNTERS)]
+    + [StructField("landed_at", TimestampNTZType()), StructField("captured_at", TimestampNTZType()),
+       StructField("line_no", LongType()), StructField("reason", StringType()), StructField("line", StringType()),
+       StructField("prediction", DoubleType())])
 
 
-def line_schema(timestamp=TimestampNTZType()) -> StructType:
-    return StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
-                       StructField("captured_at", timestamp), StructField("landed_at", timestamp),
-                       StructField("line", StringType())])
-
-
-def typed_schema(timestamp=TimestampNTZType()) -> StructType:
-    fields = [StructField("file_name", StringType()), StructField("row_no", LongType()),
-              StructField(ingest.LABEL, ingest.column_type(ingest.LABEL))]
-    fields += [StructField(c, ingest.column_type(c)) for c in ingest.COUNTERS]
-    fields += [StructField("landed_at", timestamp), StructField("captured_at", timestamp)]
-    return StructType(fields)
-
-
-QUARANTINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
-                                StructField("reason", StringType()), StructField("line", StringType())])
-SCORES_SCHEMA = StructType([StructField("kind", StringType()), StructField("tp", LongType()),
-                            StructField("fp", LongType()), StructField("fn", LongType()),
-                            StructField("tn", LongType())])
-HOURLY_SCHEMA = StructType([StructField("hour", TimestampNTZType()), StructField("response", ingest.column_type("response")),
-                            StructField("rows", LongType())])
-LATE_SCHEMA = StructType([StructField("late_rows", LongType())])
-
-
-# Line numbers per state key: bounds the state one key holds.
-BLOCK = 512
-SEEN_STATE = "line_nos array<bigint>"
-
-
-def first_deliveries(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The stream of first deliveries of every (file_name, line_no), exactly once."""
-    columns = schema.fieldNames()
-
-    # Defined here so that Spark ships the function itself to the Python
-    # workers, which need not have this package installed.
-    def emit(key, frames, state):
-        import pandas as pd
-
-        batch = pd.concat(list(frames), ignore_index=True)
-        earliest = batch.sort_values(["landed_at", "line"], kind="mergesort").drop_duplicates("line_no", keep="first")
-        seen = set(int(x) for x in state.get[0]) if state.exists else set()
-        fresh = earliest[~earliest["line_no"].isin(seen)]
-        if len(fresh):
-            state.update((sorted(seen.union(int(x) for x in fresh["line_no"])),))
-            yield fresh[columns]
-
-    keyed = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(BLOCK)))
-    return keyed.groupBy("file_name", "_block").applyInPandasWithState(
-        emit, outputStructType=schema, stateStructType=SEEN_STATE, outputMode="append", timeoutConf="NoTimeout")
+def start_of_hour(time: Column) -> Column:
+    """A time without zone cut to its hour, whatever the session's time zone."""
+    return time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.extract(F.lit("SECOND"), time))
 
 
 @dataclass
 class TraceIngestJob:
-    """Folders and options of one streaming ingest job."""
+    """Folder and options of one streaming ingest job."""
 
     folder: str
     weights: LinearWeights | None = None
-    late_after_hours: float | None = None
-    timestamp_type: object = TimestampNTZType()
+    late_after_hours: float = 48
 
     def table(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     # -------------------------------------------------------------- one batch
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Parse one batch of first deliveries and write its outputs."""
-        spark = batch.sparkSession
-        lines_schema = line_schema(self.timestamp_type)
-        cols = lines_schema.fieldNames()
-        waiting = read_batches(spark, self.table("waiting"), lines_schema, before=batch_id)
-        released = read_batches(spark, self.table("released"), KEY_SCHEMA, before=batch_id)
-        pending = waiting.join(released, ["file_name", "line_no"], "left_anti").select(*cols)
-        # The stateful step hands over as many partitions as the session's
-        # shuffle setting, mostly empty for a micro-batch; merge them (no
-        # shuffle) to the cluster's parallelism before the batch is reused.
-        parallelism = max(1, spark.sparkContext.defaultParallelism)
-        new_lines = batch.select(*cols).unionByName(pending).coalesce(parallelism).persist()
-
-        old_headers = read_batches(spark, self.table("headers"), lines_schema, before=batch_id)
-        batch_first = new_lines.groupBy("file_name").agg(
-            F.min_by(F.struct(*cols), F.struct("line_no", "landed_at", "line")).alias("_h")).select("_h.*")
-        headers = old_headers.select(*cols).unionByName(batch_first).groupBy("file_name").agg(
-            F.min_by(ingest.without_cr(F.col("line")), F.struct("line_no", "landed_at", "line")).alias("header"))
-        write_batch(batch_first.join(old_headers.select("file_name"), "file_name", "left_anti"),
-                    self.table("headers"), batch_id)
-
-        headerless = new_lines.join(headers, "file_name", "left_anti")
-        write_batch(headerless.join(pending.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"),
-                    self.table("waiting"), batch_id)
-        write_batch(pending.join(headers, "file_name", "left_semi").select("file_name", "line_no"),
-                    self.table("released"), batch_id)
-
-        assessed = ingest.assess(ingest.with_headers(new_lines, headers)).persist()
-        write_batch(ingest.quarantine(assessed), self.table("quarantine"), batch_id)
-        fresh = ingest.typed_rows(assessed, keep_captured=True).persist()
-        write_batch(fresh, self.table("typed"), batch_id)
-        if self.weights is not None:
-            write_batch(self.score_counts(fresh), self.table("scores"), batch_id)
-        if self.late_after_hours is not None:
-            hourly, late = self.hourly_counts(fresh)
-            write_batch(hourly, self.table("hourly"), batch_id)
-            write_batch(late, self.table("late"), batch_id)
-        fresh.unpersist()
-        assessed.unpersist()
-        new_lines.unpersist()
-
-    def score_counts(self, rows: DataFrame) -> DataFrame:
-        features = list(self.weights.features)
-        filled = impute.fill_zero(rows.where(F.col(ingest.LABEL).isNotNull()), features)
-        scored = filled.select(ingest.file_kind(F.col("file_name")).alias("kind"),
-                               F.col(ingest.LABEL).cast("double").alias("label"),
-                               predict_class(self.weights.margin()).alias("prediction"))
-        return scored.groupBy("kind").agg(*confusion_aggregates(F.col("label"), F.col("prediction")))
-
-    def hourly_counts(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        delay_us = F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("landed_at"))
-        on_time = delay_us <= F.lit(int(self.late_after_hours * 3_600_000_000))
-        hourly = rows.where(on_time).groupBy(F.date_trunc("hour", F.col("captured_at")).alias("hour"),
-                                             F.col(ingest.LABEL)).agg(F.count(F.lit(1)).alias("rows"))
-        late = rows.agg(F.count_if(~on_time).alias("late_rows"))
-        return hourly, late
+        """Parse one batch of delivered lines and write its outputs."""
+        batch = batch.select(*LINE_SCHEMA.fieldNames()).persist()
+        known = read_batches(batch.sparkSession, self.table("headers"), HEADER_SCHEMA, before=batch_id)
+        files = ingest.file_headers(batch).join(known.withColumnRenamed("header", "_known"), "file_name", "left").select(
+            "file_name", "_blocks", F.col("_known").isNotNull().alias("_old"),
+            F.coalesce("_known", F.when(ingest.names_columns(F.col("header")), F.col("header"))).alias("header")).persist()
+        ready = files.where(F.col("header").isNotNull())
+        write_batch(ready.where(~F.col("_old")).select("file_name", "header"), self.table("headers"), batch_id)
+        write_batch(self.parse(batch, ready.drop("_old")), self.table("parsed"), batch_id)
+        write_batch(batch.join(files.where(F.col("header").isNull()), "file_name", "left_semi"), self.table("waiting"), batch_id)
+        files.unpersist()
+        batch.unpersist()
+
+    def parse(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """Typed values, faults and (with a model) predictions of lines whose file is in ``headers``."""
+        assessed = ingest.assess(ingest.with_headers(ingest.earliest_deliveries(lines), headers))
+        reason = F.when(F.col("is_header"), F.lit("header")).otherwise(F.col("reason"))
+        judged = assessed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason") != "header", F.col("line")))
+        values = ingest.typed_values(judged, "reason", "line")
+        if self.weights is None:
+            return values.withColumn("prediction", F.lit(None).cast("double"))
+        filled = {f"_f_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in self.weights.features}
+        return values.withColumns(filled).withColumn("prediction", predict_class(self.weights.margin(list(filled)))).drop(*filled)
 
     # ------------------------------------------------------------- the query
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over a streaming DataFrame of delivered lines."""
-        firsts = first_deliveries(lines, line_schema(self.timestamp_type))
-        writer = firsts.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        writer = lines.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     # --------------------------------------------------------------- results
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        """The earliest delivery of every line landed so far, parsed."""
+        waiting = read_batches(spark, self.table("waiting"), LINE_SCHEMA)
+        known = read_batches(spark, self.table("headers"), HEADER_SCHEMA).withColumnRenamed("header", "_known")
+        headers = ingest.file_headers(waiting).join(known, "file_name", "left") \
+            .select("file_name", "_blocks", F.coalesce("_known", "header").alias("header"))
+        parsed = read_batches(spark, self.table("parsed"), PARSED_SCHEMA).unionByName(self.parse(waiting, headers))
+        rank = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("landed_at"))
+        return parsed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return ingest.first_rows(self._lines(spark).where(F.col("reason").isNull()))
+
     def typed(self, spark: SparkSession) -> DataFrame:
-        rows = read_batches(spark, self.table("typed"), typed_schema(self.timestamp_type))
-        return rows.select("file_name", "row_no", ingest.LABEL, *ingest.COUNTERS, "landed_at")
+        """The typed trace rows landed so far."""
+        return self._rows(spark).select("file_name", "row_no", ingest.LABEL, *ingest.COUNTERS, "landed_at")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.table("quarantine"), QUARANTINE_SCHEMA)
+        """The bad lines landed so far."""
+        return self._lines(spark).where(F.col("reason") != "header").select("file_name", "line_no", "reason", "line")
 
     def scores(self, spark: SparkSession) -> DataFrame:
-        per_batch = read_batches(spark, self.table("scores"), SCORES_SCHEMA)
-        return per_batch.groupBy("kind").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")])
+        """Confusion counts of the saved model per file kind."""
+        rows = self._rows(spark).where(F.col(ingest.LABEL).isNotNull())
+        return rows.groupBy(ingest.file_kind(F.col("file_name")).alias("kind")).agg(
+            *confusion_aggregates(F.col(ingest.LABEL).cast("double"), F.col("prediction")))
+
+    def _on_time(self) -> Column:
+        delay = F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("landed_at"))
+        return delay <= F.lit(int(self.late_after_hours * 3_600_000_000))
 
     def hourly(self, spark: SparkSession) -> DataFrame:
-        per_batch = read_batches(spark, self.table("hourly"), HOURLY_SCHEMA)
-        return per_batch.groupBy("hour", ingest.LABEL).agg(F.sum("rows").cast("bigint").alias("rows"))
+        """Rows per hour of capture and label, without those that landed late."""
+        return self._rows(spark).where(self._on_time()).groupBy(
+            start_of_hour(F.col("captured_at")).alias("hour"), ingest.LABEL).agg(F.count(F.lit(1)).alias("rows"))
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
-        per_batch = read_batches(spark, self.table("late"), LATE_SCHEMA)
-        return per_batch.agg(F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
+        """How many rows landed too late for the hourly counts."""
+        return self._rows(spark).agg(F.count_if(~self._on_time()).alias("late_rows"))
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
