@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from tracelens.operators import ingest, records, schema
+from tracelens.plans import traces
+from tracelens.sources.tables import read_table
 
 
 def test_names_that_differ_in_case_stay_apart(spark):
@@ -35,3 +37,17 @@ def test_integers_too_large_for_their_column_are_quarantined(spark):
     typed, bad = ingest.ingest(lines)
     assert [(r.row_no, r.net_tx_bytes) for r in typed.collect()] == [(1, 99999999999)]
     assert {(r.line_no, r.reason) for r in bad.collect()} == {(2, "not_numeric"), (3, "not_numeric")}
+
+
+def test_empty_exports_keep_their_rows(spark, sf001, tmp_path):
+    for _, table in traces.TRACE_EXPORTS:
+        df = read_table(spark, sf001, table)
+        (df.limit(0) if table == "trace_normal2" else df).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (traces.trace_null_profile, traces.trace_conflict_rate_by_source, traces.trace_approx_distinct_feature_sets):
+        got = [r for r in job(spark, str(tmp_path)).collect() if r.source == "normal2"]
+        assert got and all(r["rows"] == 0 for r in got)
+    by_source = {r.source: r for r in traces.trace_metrics_by_source(spark, str(tmp_path)).collect()}
+    assert by_source["normal2"].test_rows == 0 and by_source["normal2"].accuracy is None
+    flagship = traces.trace_anomaly_classification(spark, str(tmp_path)).first()
+    for count in ("test_rows", "tp", "fp", "fn", "tn"):
+        assert sum(r[count] for r in by_source.values()) == flagship[count]

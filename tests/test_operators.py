@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tracelens.operators import bags, conflicts, duplicates, impute, records, text
-from tracelens.operators.groups import attach_group_stats
 from tracelens.operators.metrics import classification_metrics, misclassification_rate
 from tracelens.operators.sampling import keyed_split, with_draw
 from tracelens.operators.schema import TypeClashError, drop_index_column, label_first, merge_by_name, pad_columns
@@ -101,13 +100,12 @@ def test_conflict_resolution(small_traces):
     assert again.where(F.col("changed")).count() == 0
 
 
-def test_hot_groups_are_salted_without_changing_the_join(spark):
-    # One key holds most rows; the salted join must equal a plain join.
-    rows = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(5000)], "id int, k string")
-    stats = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    joined = attach_group_stats(rows, stats, ["k"], "n", hot_share=0.01, salt_buckets=16)
-    plain = rows.join(stats, "k").select("id", "k", "n")
-    assert sorted(joined.collect()) == sorted(plain.select("id", "k", "n").collect())
+def test_null_features_are_a_group_of_their_own(spark):
+    rows = [(None, 0), (None, 1), (1, 0), (1, None), (2, 0), (2, 1), (2, None)]
+    df = spark.createDataFrame(rows, "a int, response int")
+    got = conflicts.resolve_label_conflicts(df, ["a"])
+    assert sorted(got.collect(), key=repr) == sorted(
+        [(None, 1, True), (None, 1, False), (1, 0, False), (1, None, False), (2, 1, True), (2, 1, False), (2, None, False)], key=repr)
 
 
 def bag(spark, values):
@@ -213,17 +211,3 @@ def test_text_libsvm_and_literal_sources(spark, tmp_path):
 
     numbers = from_values(spark, [1, 2, 3, 4], "value bigint")
     assert numbers.agg(F.sum("value")).first()[0] == 10
-
-
-def test_hot_key_set_respects_its_bound(spark):
-    from tracelens.operators.groups import hot_groups
-
-    # 2,000 keys of 5 rows each (2% of rows per key at most): with a 10% share
-    # at most 10 keys may be hot, and here none is.
-    rows = spark.range(10_000).select((F.col("id") % 2000).alias("k"))
-    stats = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).persist()
-    assert hot_groups(stats, ["k"], "n", hot_share=0.1).count() == 0
-    skewed = spark.range(10_000).select(F.when(F.col("id") < 4000, 0).otherwise(F.col("id")).alias("k"))
-    skewed_stats = skewed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).persist()
-    hot = hot_groups(skewed_stats, ["k"], "n", hot_share=0.1).collect()
-    assert [r["k"] for r in hot] == [0] and len(hot) <= 10

@@ -1,9 +1,8 @@
 """Bag (multiset) algebra on one value column.
 
-Values compare exactly and null equals null, as in SQL set operations. Each
-operator first combines rows per value on the map side (frequent values cost
-one partial count per partition), and row-level results reach their rows
-through ``attach_group_stats``, which salts hot values.
+Values compare exactly and null equals null, as in SQL set operations. Rows are
+first combined per value on the map side, so a frequent value costs one
+partial count per partition.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.groups import attach_group_stats
-
 
 def value_counts(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
     """Per distinct value (null as one value): ``n_a`` and ``n_b`` occurrences."""
@@ -45,9 +42,8 @@ def subtract(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
     removes one copy per copy in ``b``), a value present in ``b`` removes all
     its copies and any other value keeps all of them.
     """
-    counts = value_counts(a, b, value).where(F.col("n_a") > 0)
-    kept = attach_group_stats(a, counts, [value], "n_a")
-    return kept.where(F.col("n_b") == 0).select(*a.columns)
+    known = b.select(F.col(value).alias("_known")).distinct()
+    return a.join(known, F.col(value).eqNullSafe(F.col("_known")), "left_anti")
 
 
 def set_sizes(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
@@ -76,6 +72,6 @@ def heavy_hitters(df: DataFrame, by: str, value: str, share: float) -> DataFrame
     this costs one shuffle of (group, value, count) triples."""
     non_null = df.where(F.col(value).isNotNull())
     counts = non_null.groupBy(by, value).agg(F.count(F.lit(1)).alias("approx_count"))
-    totals = non_null.groupBy(by).agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy(by).agg(F.sum("approx_count").alias("_total"))
     return counts.join(totals, by).where(F.col("approx_count") >= F.col("_total") * F.lit(share)) \
                  .select(by, value, "approx_count")

@@ -3,47 +3,42 @@
 Rule: in a group of rows with equal features, if some row is labelled
 ``positive`` (1, normal) then every ``negative`` (0) label becomes positive;
 null labels stay null and groups without a positive keep their labels. The
-rule is idempotent. Group flags come from a map-side-combined aggregation;
-they reach the rows through ``attach_group_stats``, which salts hot groups.
+rule is idempotent. Which groups hold both labels comes from a
+map-side-combined aggregation; adaptive execution splits a hot group's rows
+when they are joined with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.numeric import percentage
-from tracelens.operators.groups import attach_group_stats
 from tracelens.operators.schema import col
 
 
-def group_label_flags(df: DataFrame, features: Sequence[str], label: str = "response",
-                      positive: int = 1, negative: int = 0) -> DataFrame:
-    """Per feature combination: ``_rows``, ``_has_pos`` and ``_has_neg``."""
-    return df.groupBy(*[col(f) for f in features]).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.coalesce(F.max(col(label) == positive), F.lit(False)).alias("_has_pos"),
-        F.coalesce(F.max(col(label) == negative), F.lit(False)).alias("_has_neg"))
-
-
 def resolve_label_conflicts(df: DataFrame, features: Sequence[str], label: str = "response",
                             positive: int = 1, negative: int = 0,
                             changed: str | None = "changed") -> DataFrame:
-    """Every row, with ``label`` resolved and (optionally) a ``changed`` flag."""
-    flags = group_label_flags(df, features, label, positive, negative)
-    joined = attach_group_stats(df, flags, features, "_rows")
-    flip = (col(label) == negative) & F.col("_has_pos")
-    out = []
-    for c in df.columns:
-        if c == label:
-            out.append(F.when(flip, F.lit(positive).cast(df.schema[label].dataType)).otherwise(col(label)).alias(label))
-        else:
-            out.append(col(c))
-    if changed:
-        out.append(F.coalesce(flip, F.lit(False)).alias(changed))
-    return joined.select(*out)
+    """Every row, with ``label`` resolved and (optionally) a ``changed`` flag.
+
+    Only negative rows can change, so only they are joined, with the feature
+    combinations that hold both labels.
+    """
+    labels = df.groupBy(*[col(f).alias(f"_k{i}") for i, f in enumerate(features)]).agg(
+        F.max(col(label) == positive).alias("_pos"), F.max(col(label) == negative).alias("_neg"))
+    mixed = labels.where("_pos and _neg").drop("_pos", "_neg").withColumn("_mixed", F.lit(True))
+    same = reduce(Column.__and__, [col(f).eqNullSafe(F.col(f"_k{i}")) for i, f in enumerate(features)])
+    is_negative = F.coalesce(col(label) == negative, F.lit(False))
+    flip = F.col("_mixed").isNotNull()
+    resolved = F.when(flip, F.lit(positive).cast(df.schema[label].dataType)).otherwise(col(label))
+    joined = df.where(is_negative).join(mixed, same, "left").select(
+        *[resolved.alias(c) if c == label else col(c) for c in df.columns], *([flip.alias(changed)] if changed else []))
+    others = df.where(~is_negative)
+    return joined.union(others.withColumn(changed, F.lit(False)) if changed else others)
 
 
 def conflict_rate_by(df: DataFrame, features: Sequence[str], by: str, label: str = "response",

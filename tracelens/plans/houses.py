@@ -9,8 +9,6 @@ features, and the models have no intercept.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from tracelens.operators import records, text
 from tracelens.operators.models import (LinearWeights, fit_least_squares, gradient_descent_least_squares,
                                         score_linear, weights_of)
 from tracelens.operators.sampling import with_draw
-from tracelens.session import materialize
+from tracelens.session import new_job_folder
 from tracelens.sources.tables import read_table
 
 TABLE = "house_sale_lines"
@@ -30,8 +28,6 @@ FEATURES = ["baths", "beds", "sqft"]
 LABEL = "price"
 SEED = 1234
 
-log = logging.getLogger(__name__)
-
 
 def parse_house_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, rejected)``: named string fields of data lines; lines with fewer
@@ -78,16 +74,13 @@ def house_price_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test lines with their price and the least-squares prediction."""
-    examples = house_examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    weights, n = fit_house_weights(examples)
-    log.info("house price weights from %d training sales: %s", n,
-             ", ".join(f"{f}={w:.6g}" for f, w in zip(weights.features, weights.weights)))
-    test = examples.where(~F.col("is_train"))
-    result = materialize(score_linear(test, weights).select("line_no", LABEL, "prediction"))
-    examples.unpersist()
-    return result
+def house_price_regression(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Test lines with their price and the least-squares prediction; the three
+    weights are written to ``<folder>/weights``."""
+    examples = house_examples(spark, data_dir)
+    weights, _ = fit_house_weights(examples)
+    weights.table(spark, intercept_term=None).write.parquet(f"{folder or new_job_folder(spark, 'house_prices')}/weights")
+    return score_linear(examples.where(~F.col("is_train")), weights).select("line_no", LABEL, "prediction")
 
 
 def house_price_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,16 @@ def zero_filled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     return impute.fill_zero(merged, features), features
 
 
+def _every_source(report: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Add rows with counts of 0 for exports without rows (one per name in ``columns``, if given)."""
+    sources = report.sparkSession.range(1).select(F.explode(F.array(*[F.lit(s) for s, _ in TRACE_EXPORTS])).alias(SOURCE))
+    keys = [SOURCE]
+    if columns:
+        sources, keys = sources.select(SOURCE, F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")), [SOURCE, "column_name"]
+    counts = [f.name for f in report.schema.fields if isinstance(f.dataType, IntegralType)]
+    return sources.join(report, keys, "full").fillna(0, counts).select(*report.columns)
+
+
 def _drop_keys(df: DataFrame) -> DataFrame:
     return df.drop(SOURCE, INDEX)
 
@@ -162,7 +172,7 @@ def trace_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and merged column: rows, nulls, NaNs and -1 sentinels."""
     merged = merged_traces(spark, data_dir)
     columns = [c for c in merged.columns if c not in (SOURCE, INDEX)]
-    return profile.missing_profile(merged, SOURCE, columns)
+    return _every_source(profile.missing_profile(merged, SOURCE, columns), columns)
 
 
 def trace_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +207,7 @@ def trace_approx_distinct_feature_sets(spark: SparkSession, data_dir: str) -> Da
     """Per source and overall: rows and an HLL estimate of distinct feature combinations."""
     filled, features = zero_filled(spark, data_dir)
     combo = F.xxhash64(*[col(f) for f in features])
-    return profile.approx_distinct_by(filled, SOURCE, combo).withColumnRenamed("distinct", "distinct_sets")
+    return _every_source(profile.approx_distinct_by(filled, SOURCE, combo)).withColumnRenamed("distinct", "distinct_sets")
 
 
 # ------------------------------------------------------------------ duplicates
@@ -242,7 +252,7 @@ def trace_label_conflict_resolution(spark: SparkSession, data_dir: str) -> DataF
 def trace_conflict_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: rows, rows in conflicting groups, labels changed and their share."""
     filled, features = zero_filled(spark, data_dir)
-    return conflicts.conflict_rate_by(filled, features, SOURCE, LABEL)
+    return _every_source(conflicts.conflict_rate_by(filled, features, SOURCE, LABEL))
 
 
 def trace_dedup_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +426,7 @@ def trace_metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     per = test.groupBy(SOURCE).agg(F.count(F.lit(1)).alias("test_rows"),
                                    *confusion_aggregates(F.col("label"), F.col("prediction")))
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
-    result = _checkpointed(per.select(SOURCE, "test_rows", "tp", "fp", "fn", "tn",
+    result = _checkpointed(_every_source(per).select(SOURCE, "test_rows", "tp", "fp", "fn", "tn",
                                       percentage(tp + tn, F.col("test_rows")).alias("accuracy")))
     run.release()
     return result
