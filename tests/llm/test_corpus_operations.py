@@ -189,6 +189,16 @@ def test_text_statistics_equal_a_plain_count(spark):
         assert tuple(r)[1:] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_whitening_inverts_the_cholesky_factor(spark):
+    n = len(quality.VECTOR)
+    spread = np.random.default_rng(3).normal(size=(n, n))
+    covariance = spread @ spread.T + np.eye(n)
+    row = {"cell": "x"} | {f"m_{i}": float(i) for i in range(n)} | {f"c_{i}_{j}": float(covariance[i, j]) for i in range(n) for j in range(i + 1)}
+    found = quality.whitening(spark.createDataFrame([row])).first()
+    want = np.linalg.inv(np.linalg.cholesky(covariance))
+    assert all(found[f"w_{i}_{j}"] == pytest.approx(want[i, j]) for i in range(n) for j in range(i + 1))
+
+
 def test_quality_rules_reject_outliers_of_a_group_only(spark):
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(3000)]

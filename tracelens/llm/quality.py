@@ -87,18 +87,20 @@ def distance() -> Column:
 
 
 def whitening(estimates: DataFrame) -> DataFrame:
-    """From centres m_i and covariances c_ij, the inverse Cholesky factor w_ij."""
+    """From centres m_i and covariances c_ij, the inverse Cholesky factor w_ij.
+
+    One select, in which each factor refers to those named before it."""
     n = range(len(VECTOR))
+    factors = []
     for i in n:
         for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            factor = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}")
-            estimates = estimates.withColumn(f"l_{i}_{j}", factor)
+            rest = " - ".join([f"c_{i}_{j}", *[f"l_{i}_{k} * l_{j}_{k}" for k in range(j)]])
+            factors.append(f"{f'sqrt(greatest({rest}, 1e-9))' if i == j else f'({rest}) / l_{j}_{j}'} AS l_{i}_{j}")
     for j in n:
         for i in range(j, len(VECTOR)):
-            known = F.lit(1.0) if i == j else -sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
-            estimates = estimates.withColumn(f"w_{i}_{j}", known / F.col(f"l_{i}_{i}"))
-    return estimates.select("cell", *[f"m_{i}" for i in n], *[f"w_{i}_{j}" for i in n for j in range(i + 1)])
+            known = "1" if i == j else f"-({' + '.join(f'l_{i}_{k} * w_{k}_{j}' for k in range(j, i))})"
+            factors.append(f"{known} / l_{i}_{i} AS w_{i}_{j}")
+    return estimates.selectExpr("*", *factors).select("cell", *[f"m_{i}" for i in n], *[f"w_{i}_{j}" for i in n for j in range(i + 1)])
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
