@@ -168,6 +168,24 @@ def test_repeats_are_cut_as_by_a_scan_with_all_strings(spark):
     assert all(r.n_bytes - r.n_removed == len(r.kept) and (r.n_spans > 0) == (r.n_removed > 0) for r in found)
 
 
+def test_no_task_sorts_the_edges_of_a_passage_that_very_many_documents_have(spark, monkeypatch):
+    passage = " ".join(f"notice{i}" for i in range(30))
+    texts = [f"{random.Random(i).getrandbits(900):x} {passage} {random.Random(-i - 1).getrandbits(900):x}" for i in range(120)]
+    texts += made_up_texts(16, 40)
+    compare = repeats.compare_surroundings
+
+    def compare_small_groups(batches):
+        batches = list(batches)
+        groups = Counter(shared for batch in batches for shared in batch.column("shared").to_pylist())
+        assert max(groups.values(), default=0) <= 20
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(repeats, "CROWD", 20, raising=False)
+    monkeypatch.setattr(repeats, "compare_surroundings", compare_small_groups)
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(6)).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in found] == removed_bytes(texts)
+
+
 def test_rows_equal_in_id_and_text_are_one_document_for_repeats(spark):
     text = made_up_texts(7, 8)[3] + "é" * 200
     docs = spark.createDataFrame([(1, text, "k"), (1, text, "k"), (None, text, None)], "doc_id long, text string, kept string").drop("kept")

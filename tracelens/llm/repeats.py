@@ -12,12 +12,15 @@ an earlier sample's surroundings. What is left, mostly the edges of copied
 passages, is put into suffix order. There the prefix hashes of the text give
 the common extension of two suffixes by binary search, so a comparison in the
 merge sort takes a few steps however much the suffixes share, and neighbours
-that the hashes call equal are compared byte by byte.
+that the hashes call equal are compared byte by byte. A passage in very many
+documents has more edges than one task can sort; their strings are dealt out
+one by one, by a digest of all their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.llm.hashing import PrefixHashes, text_bytes, tiles
-from tracelens.llm.tables import written
+from tracelens.llm.tables import small_side, written
 
 LENGTH, SEED = 100, 32
 #: Starts of strings that one sampled substring can stand for, and how many of
@@ -34,8 +37,10 @@ LENGTH, SEED = 100, 32
 #: bytes after it.
 REACH = LENGTH - SEED + 1
 HALF = REACH // 2
-#: Suffixes that are sorted together, unless one group has more.
+#: Suffixes that are sorted together, and the surroundings with the same shared
+#: bytes that have so many; larger groups aren't sorted but dealt out.
 SORT_TOGETHER = 500_000
+CROWD = SORT_TOGETHER // HALF
 #: ``place`` packs, from high to low bits, a tie-break between documents of one
 #: id, a byte offset, a number of starts, and the sample's distance from the first.
 OFFSET_BITS, SPAN_BITS = 30, 7
@@ -295,6 +300,29 @@ def compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield sort(pa.Table.from_batches(waiting))
 
 
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Surroundings to one row for each of their strings, in the columns of
+    ``sample_documents``. A 128-bit digest stands for the bytes, and of equal
+    strings each batch sends one on that isn't a known repeat."""
+    for batch in batches:
+        doc, place = (batch.column(c).to_numpy() for c in ("doc", "place"))
+        part, first, count, _ = unpacked(place)
+        row = np.repeat(np.arange(len(place)), count)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        digests = b"".join(blake2b(text[i: i + LENGTH], digest_size=16).digest()
+                           for text, n in zip(batch.column("around").to_pylist(), count.tolist()) for i in range(n))
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
+        rows = high, low, doc[row], packed(part[row], first[row] + step, np.ones(len(row), np.int64))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(known_repeats(*rows))], names=["seed", "around", "doc", "place", "known"])
+
+
+def settled_samples(samples: DataFrame) -> DataFrame:
+    """``settle_samples`` over all samples; known repeats are spread evenly."""
+    order = ["known", "seed", "around", "doc", "place"]
+    return (samples.repartition(F.when(F.col("known"), F.xxhash64("doc", "place")).otherwise(F.col("seed"))).sortWithinPartitions(*order)
+            .mapInArrow(settle_samples, "doc long, place long, repeat boolean"))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` without column ``text``, but with ``kept`` (binary, the bytes
     that no repeat covers), n_bytes, n_removed and n_spans (removed stretches).
@@ -308,17 +336,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     body = F.coalesce(text, F.lit(""))
     named = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc"), F.crc32(body).bitwiseAND((1 << 19) - 1).alias("part"),
                         body.alias("text"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("record"))
-    samples = named.select("doc", "part", "text").mapInArrow(sample_documents, "seed long, around long, doc long, place long, known boolean")
-    order = ["known", "seed", "around", "doc", "place"]
-    settled = written(samples.repartition(F.when(F.col("known"), F.xxhash64("doc", "place")).otherwise(F.col("seed"))).sortWithinPartitions(*order)
-                      .mapInArrow(settle_samples, "doc long, place long, repeat boolean"), "repeat-samples")
+    sample = "seed long, around long, doc long, place long, known boolean"
+    settled = written(settled_samples(named.select("doc", "part", "text").mapInArrow(sample_documents, sample)), "repeat-samples")
 
     part = F.shiftright("place", OFFSET_BITS + 2 * SPAN_BITS).alias("part")
     whole = named.repartition("doc", "part")
     open_samples = settled.filter("not repeat").groupBy("doc", part).agg(F.collect_list("place").alias("open"))
-    around = whole.join(open_samples, ["doc", "part"]).mapInArrow(surroundings, "shared long, doc long, place long, around binary")
-    compared = around.repartition("shared").sortWithinPartitions("shared").mapInArrow(compare_surroundings, "doc long, place long")
-    found = settled.filter("repeat").select("doc", "place").unionByName(compared)
+    around = written(whole.join(open_samples, ["doc", "part"]).mapInArrow(surroundings, "shared long, doc long, place long, around binary"),
+                     "repeat-surroundings")
+    crowds = small_side(written(around.groupBy("shared").count().filter(F.col("count") > CROWD).select("shared"), "repeat-crowds"))
+    compared = (around.join(crowds, "shared", "left_anti").repartition("shared").sortWithinPartitions("shared")
+                .mapInArrow(compare_surroundings, "doc long, place long"))
+    dealt = settled_samples(around.join(crowds, "shared", "left_semi").mapInArrow(single_strings, sample))
+    found = settled.unionByName(dealt).filter("repeat").select("doc", "place").unionByName(compared)
     places = found.groupBy("doc", part).agg(F.collect_list("place").alias("places"))
     joined = whole.join(places, ["doc", "part"], "left").select("record", "text", "places")
 
