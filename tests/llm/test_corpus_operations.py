@@ -244,6 +244,15 @@ def test_lines_of_the_nearest_page_go_unless_an_article_is_marked(spark):
     assert texts == {1: "First", 2: "Second", 3: "Head\nSite line", 4: "", 5: ""}
 
 
+def test_copies_of_a_page_leave_its_text(spark):
+    story = "A long story about the harbour and its ships, told on one line. " * 3
+    pages = [(i, f"http://a.org/x?capture={i}", PAGE.format(shared="Site line", own=f"{story}</div><div>{i}")) for i in range(3)]
+    pages += [(3, "http://a.org/y", PAGE.format(shared="Site line", own="Other")), (4, "http://b.org/", "<p>Alone"), (5, "http://b.org/", "<p>Alone")]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts == {i: f"{story.strip()}\n{i}" for i in range(3)} | {3: "Other", 4: "Alone", 5: "Alone"}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(10)
     for _ in range(200):
