@@ -253,6 +253,12 @@ def test_copies_of_a_page_leave_its_text(spark):
     assert texts == {i: f"{story.strip()}\n{i}" for i in range(3)} | {3: "Other", 4: "Alone", 5: "Alone"}
 
 
+def test_names_that_only_contain_a_hidden_one_hide_nothing():
+    html = """<main class="has-sidebar"><article class="post comments-open"><h2 id="related-work">Related</h2><h2 id="related">Work</h2>
+<p class="share-price">Up</p><div class="box ad">Buy</div><div id="comments">First!</div></article></main>"""
+    assert [line for line, _ in main_text.text_lines(html)] == ["Related", "Work", "Up"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(10)
     for _ in range(200):
