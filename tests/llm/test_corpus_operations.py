@@ -231,6 +231,18 @@ def test_quality_rules_reject_outliers_of_a_group_only(spark):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_repetition_alone_rejects_a_document(spark):
+    rng = random.Random(17)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(3000)]
+    prose = [rng.choices(words, k=rng.randint(80, 300)) for _ in range(320)]
+    looped = [" ".join(text + text[:5] * (len(text) // 7)) for text in prose[300:310]]
+    lined = ["\n".join(f"{' '.join(text[i * 7: i * 7 + 7])}\nmenu" for i in range(11)) for text in prose[310:]]
+    rows = [(i, text, "en", "web") for i, text in enumerate([" ".join(text) for text in prose[:300]] + looped + lined)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed or r.kept for r in found if r.doc_id >= 300)
+    assert sum(r.kept for r in found) >= 297
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>"</script></head><body><div class="top-menu"><a>Home</a></div><div>{shared}</div>
 <div>{own}</div><p>Text &amp; more<br> of <b>it</b><p>{shared}</div><footer>Foot</footer></body></html>"""
 

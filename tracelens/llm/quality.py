@@ -26,13 +26,15 @@ CORE_SHARE = 0.75
 ROUNDS = 4
 #: The statistics as they enter the distance, and the least spread taken for
 #: each: many groups have no symbols or repeats at all, and a single one
-#: would else be infinitely far out.
+#: would else be infinitely far out. They are small enough for each statistic
+#: to reject a document alone: where a group has no repeats, from six repeated
+#: lines or a third of the words in repeated runs on.
 VECTOR: dict[str, tuple[Callable[[], Column], float]] = {
     "length": (lambda: F.log1p("n_words"), 0.5),
     "word_length": (lambda: F.log1p(F.col("word_chars") / F.greatest("n_words", F.lit(1))), 0.05),
     "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.05),
-    "lines": (lambda: F.log1p("n_dup_lines"), 0.5),
-    "repeats": (lambda: F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.15),
+    "lines": (lambda: F.log1p("n_dup_lines"), 0.35),
+    "repeats": (lambda: F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.1),
 }
 #: Quantiles of the chi-square distribution with five degrees of freedom:
 #: the median, and the one that one in 100,000 documents of a normal group exceeds.
