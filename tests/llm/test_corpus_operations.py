@@ -345,3 +345,17 @@ def test_toxic_words_are_learned_and_found_in_unseen_and_long_texts(spark):
     assert sum(a == b for a, b in unseen) >= 0.97 * len(unseen)
     assert found[1000].predicted == 1 and found[1001].predicted == found[1002].predicted == 0
     assert {r.score for r in toxicity.toxicity_scores(docs, table.limit(0)).collect()} == {0.0}
+
+
+def test_thresholds_rest_on_all_labelled_documents_outside_the_training(spark, monkeypatch):
+    rng = random.Random(14)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=60 if i % 10 else 300)) + (" blargh" if i % 4 == 0 else ""), "en") for i in range(1000)]  # a made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    counted, settle = [], toxicity.best_threshold
+    monkeypatch.setattr(toxicity, "LEARN_DOCUMENTS", 200)
+    monkeypatch.setattr(toxicity, "LEARN_WORDS", 200)
+    monkeypatch.setattr(toxicity, "best_threshold", lambda *found: counted.append(int(found[1].sum())) or settle(*found))
+    found = toxicity.toxicity_scores(docs, labels).collect()
+    held = sum(r.held_out for r in found)
+    assert max(counted) >= 1000 - held - 200 and all(r.predicted == (r.doc_id % 4 == 0) for r in found)

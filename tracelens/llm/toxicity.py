@@ -4,8 +4,8 @@ Words are hashed to embeddings, each the sum of one for the word and one for
 its beginning, which inflected and compound words share; filters over one, two and three words give a
 response at each place of a text, of which the largest counts, so a single
 insult in a long text is enough. What response is too much is settled
-separately for each language, on labelled documents that the training hasn't
-seen. A document's language is taken from its words.
+separately for each language, on all labelled documents that the training
+hasn't seen, whatever their length. A document's language is taken from its words.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.llm.languages import held_out
+from tracelens.llm.tables import written
 
 BUCKETS, SIZE = 1 << 16, 12
 WIDTHS, FILTERS = (1, 2, 3), 6
@@ -28,8 +30,11 @@ EPOCHS, BATCH, RATE = 4, 64, 0.02
 LEARN_DOCUMENTS, LEARN_WORDS = 12_000, 5_000
 #: Documents a word must be in to be learned; others stay neutral.
 LEAST_DOCUMENTS = 3
-#: Every so-many-th document settles the thresholds; a language with fewer of them shares the common one.
+#: One in so many labelled documents is never learned from, so that some are left for the
+#: thresholds; a language with fewer of them than SETTLE_DOCUMENTS shares the common one.
 SETTLE_EVERY, SETTLE_DOCUMENTS = 4, 40
+#: Logits are counted in steps of 1 / STEPS, up to LIMIT either way.
+STEPS, LIMIT = 64, 50
 WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
 #: Bytes of a word's beginning; a word that isn't longer has no beginning of its own.
 STEM = 6
@@ -47,12 +52,11 @@ def word_buckets(text: str | None) -> np.ndarray:
 
 
 class ToxicityModel:
-    """The network, word frequencies by language, and thresholds."""
+    """The network and word frequencies by language."""
 
     def __init__(self, embeddings: np.ndarray, filters: list[np.ndarray], weights: np.ndarray, bias: float):
         self.embeddings, self.filters, self.weights, self.bias = embeddings, filters, weights, bias
         self.languages = np.zeros((BUCKETS, 1), np.float32)
-        self.thresholds = np.zeros(1)
 
     def prepare(self) -> None:
         """The response of each filter to each word at each of its places."""
@@ -68,11 +72,6 @@ class ToxicityModel:
     def language(self, words: np.ndarray) -> int:
         return int(np.argmax(self.languages[words[0]].sum(axis=0)))
 
-    def score(self, text: str | None) -> float:
-        """From 0 to 1; 0.5 is the threshold of the text's language."""
-        words = word_buckets(text)
-        return float(1 / (1 + np.exp(np.clip(self.thresholds[self.language(words)] - self.logit(words), -50, 50))))
-
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     """Fits the network by gradient steps on the log loss. The first value of
@@ -138,40 +137,35 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1) -> Toxicity
     return model
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The logit that separates best by F1, in the middle of the gap around it."""
-    order = np.argsort(-logits, kind="stable")
-    logits, hits = logits[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
-    f1[:-1][logits[:-1] == logits[1:]] = 0
-    best = int(np.argmax(f1))
-    return float((logits[best] + logits[min(best + 1, len(logits) - 1)]) / 2)
+def best_threshold(steps: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that separates best by F1, in the middle of the gap around it,
+    from the numbers of documents and of toxic ones at each step."""
+    steps, at = np.unique(-steps, return_inverse=True)
+    hits = np.cumsum(np.bincount(at, toxic))
+    best = int(np.argmax(2 * hits / (np.cumsum(np.bincount(at, documents)) + hits[-1])))
+    below = 1 - steps[best + 1] if best + 1 < len(steps) else -steps[best]
+    return float(below - steps[best]) / 2 / STEPS
 
 
-def settle(model: ToxicityModel, learned: tuple[list[np.ndarray], np.ndarray], texts: list[np.ndarray], toxic: np.ndarray) -> None:
-    """Word frequencies by language from ``learned`` (texts, languages), then a
-    threshold for each language from texts that the training hasn't seen."""
-    names = np.unique(learned[1])
+def learn_languages(model: ToxicityModel, texts: list[np.ndarray], spoken: np.ndarray) -> None:
+    """Word frequencies by language."""
+    names = np.unique(spoken)
     counts = np.full((BUCKETS, len(names)), 0.5)
-    for words, name in zip(*learned):
+    for words, name in zip(texts, spoken):
         np.add.at(counts[:, np.searchsorted(names, name)], words[0, 2:-2], 1)
     model.languages = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     model.languages[0] = 0
-    logits = np.array([model.logit(words) for words in texts])
-    spoken = np.array([model.language(words) for words in texts])
-    common = best_threshold(logits, toxic) if toxic.any() else 0.0
-    model.thresholds = np.full(len(names), common)
-    for i in range(len(names)):
-        own = spoken == i
-        if own.sum() >= SETTLE_DOCUMENTS and 5 <= toxic[own].sum() < own.sum():
-            model.thresholds[i] = best_threshold(logits[own], toxic[own])
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+def usable(labels: DataFrame) -> DataFrame:
+    return labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, pa.Array] | None:
     """A model from a bounded sample of labelled documents, chosen by a hash of
-    their ids. Rows without an id, label or text teach nothing; without both
-    labels there is no model."""
-    sample = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    their ids, and the ids it has learned from. Rows without an id, label or text
+    teach nothing; without both labels there is no model."""
+    sample = usable(labels).filter(F.pmod(F.xxhash64("doc_id", F.lit("thresholds")), F.lit(SETTLE_EVERY)) != 0)
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCUMENTS)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,28 +180,50 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     texts = [words.values.to_numpy().reshape(2, -1) for words in found["words"]]
     if len(np.unique(toxic)) < 2:
         return None
-    aside = np.arange(len(texts)) % SETTLE_EVERY == 0
-    def pick(mask: np.ndarray) -> list[np.ndarray]:
-        return [words for words, use in zip(texts, mask) if use]
-
-    model = train(pick(~aside), toxic[~aside])
-    settle(model, (pick(~aside), spoken[~aside]), pick(aside), toxic[aside])
-    return model
+    model = train(texts, toxic)
+    learn_languages(model, texts, spoken)
+    return model, found["doc_id"].combine_chunks()
+
+
+def settled_thresholds(responses: DataFrame, labels: DataFrame, languages: int) -> list[float]:
+    """A threshold for each language from all labelled documents that are ``unseen``."""
+    step = F.floor(F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), "logit")) * STEPS).alias("step")
+    counts = (responses.filter("unseen").join(usable(labels), "doc_id").groupBy("language", step)
+              .agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic")).toArrow())
+    language, steps, documents, toxic = (counts[c].to_numpy() for c in ("language", "step", "documents", "toxic"))
+    common = best_threshold(steps, documents, toxic) if toxic.any() else 0.0
+    thresholds = [common] * languages
+    for i in range(languages):
+        own = language == i
+        if documents[own].sum() >= SETTLE_DOCUMENTS and 5 <= toxic[own].sum() < documents[own].sum():
+            thresholds[i] = best_threshold(steps[own], documents[own], toxic[own])
+    return thresholds
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> DataFrame:
     """Learns from labelled documents outside one fold and scores the whole text
-    of every document: held_out, score (0 to 1) and predicted (1 from 0.5 on).
-    Null texts are scored as empty ones; without labels to learn from all scores are 0."""
-    learned = learn_toxicity(docs, labels.filter(~held_out("doc_id", folds, fold)))
-    shared = docs.sparkSession.sparkContext.broadcast(learned)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            scores = [model.score(t.as_py()) if model else 0.0 for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
-
-    shape = docs.select("doc_id", F.lit(0.0).alias("score")).schema
-    return docs.select("doc_id", "text").mapInArrow(score, shape).select(
-        "doc_id", held_out("doc_id", folds, fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    of every document: held_out, score (0 to 1; 0.5 is the threshold of the text's
+    language) and predicted (1 from 0.5 on). Null texts are scored as empty ones;
+    without labels to learn from all scores are 0."""
+    labels = labels.filter(~held_out("doc_id", folds, fold))
+    learned = learn_toxicity(docs, labels)
+    if learned is None:
+        scores = docs.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        shared = docs.sparkSession.sparkContext.broadcast(learned)
+
+        def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, seen = shared.value
+            for batch in batches:
+                ids, texts = batch.column("doc_id"), batch.column("text")
+                words = [word_buckets(t.as_py()) for t in texts]
+                unseen = pc.and_(pc.is_valid(texts), pc.invert(pc.is_in(ids.cast(pa.int64()), value_set=seen)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(map(model.logit, words), pa.float64()), pa.array(map(model.language, words), pa.int32()), unseen],
+                                                 names=["doc_id", "logit", "language", "unseen"])
+
+        shape = docs.select("doc_id", F.lit(0.0).alias("logit"), F.lit(0).alias("language"), F.lit(True).alias("unseen")).schema
+        responses = written(docs.select("doc_id", "text").mapInArrow(respond, shape), "toxicity-responses")
+        thresholds = settled_thresholds(responses, labels, learned[0].languages.shape[1])
+        excess = F.col("logit") - F.get(F.array(*map(F.lit, thresholds)), F.col("language"))
+        scores = responses.select("doc_id", (1 / (1 + F.exp(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), -excess))))).alias("score"))
+    return scores.select("doc_id", held_out("doc_id", folds, fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
