@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import byte_bpe, languages, main_text, phrase_index, quality, repeats, sharding, simhash, toxicity
+from tracelens.llm import byte_bpe, languages, main_text, mixing, periodic, phrase_index, quality, repeats, sharding, simhash, toxicity, whitening
 from tracelens.sources.tables import read_table
 
 #: Names the folder of tokenizer files in jobs that are given none.
 TOKENIZER_DIR = "TOKENIZER_DIR"
 SHARDS = 16
+#: Weights that sources have in turn, and the size of the mix against all documents.
+MIX_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -72,3 +74,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labels."""
     return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def looped_text(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document of (doc_id, text), and digests of the text without their repeats."""
+    found = periodic.find_runs(docs.select("doc_id", "text")).withColumn("run", periodic.strongest_run())
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+                        F.floor(1000 * F.col("run.length") / F.col("run.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, scaled to variance 1; a row for each component."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    parts = F.transform("whitened", lambda value, i: F.struct((i + 1).alias("component"), value.alias("whitened"), F.get("explained", i).alias("explained")))
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", F.inline(parts)).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources."""
+    rows = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    return mixing.mix_sources(rows, MIX_WEIGHTS, MIX_SHARE).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
