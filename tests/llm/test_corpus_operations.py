@@ -265,6 +265,26 @@ def test_copies_of_a_page_leave_its_text(spark):
     assert texts == {i: f"{story.strip()}\n{i}" for i in range(3)} | {3: "Other", 4: "Alone", 5: "Alone"}
 
 
+def test_page_texts_do_not_depend_on_partitions(spark):
+    pages = [(i, f"http://a.org/view.php?id={i}", PAGE.format(shared="Site line", own=f"Own text {i}: {'word%d ' % i * 9}")) for i in range(41)]
+    pages += [(100 + i, "http://a.org/view.php?id=7", None) for i in range(3)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = [{r.page_id: r.text for r in main_text.extract_main_text(table.repartition(n)).collect()} for n in (1, 41)]
+    assert found[0] == found[1] == {i: f"Own text {i}: {'word%d ' % i * 9}".strip() for i in range(41)} | {100 + i: "" for i in range(3)}
+    assert main_text.extract_main_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("html, lines", [
+    ("<article><p class='notice'>Note<h2>Head</h2><div>Body</div><p>More</article>", ["Head", "Body", "More"]),
+    ("<article><ul><li class='ad'>Buy<li>Item<ul><li>Inner</ul></ul>End</article>", ["Item", "Inner", "End"]),
+    ("<article><table><tr><td class='ad'>Buy<td>1<tr class='ad'><td>Buy<tr><td>2</div>3</table>4</article>", ["1", "23", "4"]),
+    ("<article><dl><dt class='ad'>Buy<dd>Term</dl></article>", ["Term"]),
+    ("<main><header>Site</header><article><header><h1>Title</h1></header>Text</article></main>", ["Title", "Text"]),
+])
+def test_elements_end_where_html_ends_them(html, lines):
+    assert [line for line, _ in main_text.text_lines(html)] == lines
+
+
 def test_names_that_only_contain_a_hidden_one_hide_nothing():
     html = """<main class="has-sidebar"><article class="post comments-open"><h2 id="related-work">Related</h2><h2 id="related">Work</h2>
 <p class="share-price">Up</p><div class="box ad">Buy</div><div id="comments">First!</div></article></main>"""
