@@ -18,6 +18,8 @@ from tracelens.llm.tables import let, written
 
 #: Rows of a shard that are put in order together.
 ROWS_AT_ONCE = 100_000
+#: Tasks among which the draws of partition counts are spread.
+MOST_TASKS = 1024
 
 
 def uniform(*parts: Column) -> Column:
@@ -28,10 +30,10 @@ def uniform(*parts: Column) -> Column:
 def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> Column:
     """How many of ``drawn`` items, taken from ``total`` without putting back,
     are among the ``marked`` ones; by inverting the distribution at ``u``.
-    Counts over ten standard deviations from the mean are left out, as no
+    Counts over nine standard deviations from the mean are left out, as no
     double-precision ``u`` reaches them."""
     share = marked / F.greatest(total, F.lit(1))
-    spread = F.sqrt(drawn * share * (1 - share)) * 10 + 10
+    spread = F.sqrt(drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1))) * 9 + 9
     least = F.greatest(F.lit(0), drawn + marked - total, F.floor(drawn * share - spread)).cast("long")
     most = F.least(drawn, marked, F.ceil(drawn * share + spread)).cast("long")
 
@@ -61,7 +63,9 @@ def counts_by_partition(partitions: DataFrame, rows: int, n_partitions: int, sha
 
     nodes = partitions.agg(F.array_sort(F.collect_list(F.struct("part", "rows"))).alias("parts")).filter(F.size("parts") > 0).select(
         "parts", F.array(*[F.lit(n).cast("long") for n in sizes(rows, shards)]).alias("deal"))
-    for _ in range(math.ceil(math.log2(max(1, n_partitions)))):
+    for level in range(math.ceil(math.log2(max(1, n_partitions)))):
+        if level % 2 == 0 and level:  # the halves are independent, so they go to tasks of their own
+            nodes = nodes.repartition(min(1 << level, MOST_TASKS))
         half = F.ceil(F.size("parts") / 2).cast("int")
         nodes = nodes.select("deal", F.slice("parts", 1, half).alias("left"), F.slice("parts", half + 1, F.size("parts")).alias("right"),
                              total(F.transform("parts", lambda p: p.rows)).alias("total"))
