@@ -188,12 +188,26 @@ def test_no_task_sorts_the_edges_of_a_passage_that_very_many_documents_have(spar
 
 def test_rows_equal_in_id_and_text_are_one_document_for_repeats(spark):
     text = made_up_texts(7, 8)[3] + "é" * 200
-    docs = spark.createDataFrame([(1, text, "k"), (1, text, "k"), (None, text, None)], "doc_id long, text string, kept string").drop("kept")
+    docs = spark.createDataFrame([(1, text, "k"), (1, text, "k"), (None, text, None)], "doc_id long, text string, kept string")
     found = {(r.doc_id, len(r.kept)) for r in repeats.remove_repeats(docs, whole_characters=True).collect()}
     assert (None, 0) in found and len(found) == 2
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_among_very_many_documents_without_an_id_or_with_one(spark):
+    rng = random.Random(17)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    texts = [f"{rng.getrandbits(rng.randint(8, 2000)):x}{passage if i % 40 == 0 else ''}" for i in range(6000)]
+    docs = spark.createDataFrame([(None if i < 4000 else 7, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_bytes int")
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted(r.n_bytes for r in found) == sorted(len(t) for t in texts)
+    copies = sum(passage in t for t in texts)
+    assert sum(r.n_removed >= len(passage) for r in found) == copies - 1
+    assert all(r.n_removed == 0 for r in found if r.n_bytes < len(passage))
+    first = next(r for r in found if passage.encode() in bytes(r.kept))
+    assert first.doc_id == 7  # documents without an id come last
+
+
 def test_text_statistics_equal_a_plain_count(spark):
     texts = [*made_up_texts(8, 60, 12), None, "", "a b c a b c", "#a $ |\n#a $ |\n \n "]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)

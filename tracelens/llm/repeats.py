@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tracelens.llm.hashing import PrefixHashes, text_bytes, tiles
 from tracelens.llm.tables import small_side, written
+from tracelens.operators.running import running_total
 
 LENGTH, SEED = 100, 32
 #: Starts of strings that one sampled substring can stand for, and how many of
@@ -43,8 +44,10 @@ SORT_TOGETHER = 500_000
 CROWD = SORT_TOGETHER // HALF
 #: ``place`` packs, from high to low bits, a tie-break between documents of one
 #: id, a byte offset, a number of starts, and the sample's distance from the first.
-OFFSET_BITS, SPAN_BITS = 30, 7
-LAST_ID = (1 << 63) - 1
+PART_BITS, OFFSET_BITS, SPAN_BITS = 19, 30, 7
+#: Documents without an id are numbered from here on.
+NAMELESS = (1 << 63) - (1 << 44)
+ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 
 
 def packed(part: np.ndarray, start: np.ndarray, count: np.ndarray, ahead: np.ndarray | int = 0) -> np.ndarray:
@@ -323,19 +326,39 @@ def settled_samples(samples: DataFrame) -> DataFrame:
             .mapInArrow(settle_samples, "doc long, place long, repeat boolean"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows (id, text, record) with ``doc`` and ``part``, which order documents and tell them apart.
+
+    A document is numbered by its id. Texts that share an id get parts in order
+    of their checksums, and those that don't fit, like documents without an id,
+    63 bits of a checksum above all ids."""
+    digest = F.xxhash64("text")
+    repeated = written(docs.filter("id IS NOT NULL").groupBy("id").count().filter("count > 1").select("id"), "repeat-ids")
+    texts = docs.join(small_side(repeated), "id", "left_semi").select("id", digest.alias("digest"), F.lit(1).alias("one")).distinct()
+    parts = written(running_total(texts, ["id"], "digest", {"one": "place"}).select("id", "digest", (F.col("place") - 1).alias("part")), "repeat-parts")
+    named = docs.withColumn("digest", digest).join(small_side(parts), ["id", "digest"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
+    other = F.xxhash64("id", "text", F.lit(1))
+    fits = F.col("id").isNotNull() & (F.col("part") < 1 << PART_BITS)
+    return named.select(F.when(fits, F.col("id")).otherwise(F.lit(NAMELESS) + other.bitwiseAND((1 << 44) - 1)).alias("doc"),
+                        F.when(fits, F.col("part")).otherwise(F.shiftrightunsigned(other, 64 - PART_BITS)).cast("long").alias("part"), "text", "record")
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` without column ``text``, but with ``kept`` (binary, the bytes
     that no repeat covers), n_bytes, n_removed and n_spans (removed stretches).
+    Input columns with these names are replaced.
 
     With ``whole_characters`` a character goes if any of its bytes does, so
     that ``kept`` is valid UTF-8. Null texts are empty. Documents without an id
     come last; documents of one id are ordered by a checksum of their texts,
-    and rows equal in both count as one document. Texts are limited to 1 GB.
+    and rows equal in both count as one document. A text of 1 GB or more ends
+    the job with an error.
     """
-    others = [c for c in docs.columns if c not in (text,)]
+    others = [c for c in docs.columns if c.lower() not in (text.lower(), *ADDED)]
     body = F.coalesce(text, F.lit(""))
-    named = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc"), F.crc32(body).bitwiseAND((1 << 19) - 1).alias("part"),
-                        body.alias("text"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("record"))
+    short = F.octet_length(body) < 1 << OFFSET_BITS
+    named = numbered(docs.select(F.col(doc_id).cast("long").alias("id"), F.when(short, body).otherwise(F.raise_error(F.lit("A text has 1 GB or more"))).alias("text"),
+                                 F.struct(*[F.col(f"`{c}`") for c in others]).alias("record")))
     sample = "seed long, around long, doc long, place long, known boolean"
     settled = written(settled_samples(named.select("doc", "part", "text").mapInArrow(sample_documents, sample)), "repeat-samples")
 

@@ -128,13 +128,13 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: bool = False) -> DataFrame:
     """Each document with ``fingerprint`` (long), ``component_id`` (smallest id
     in its group) and ``first`` (true for one document of each group). With
-    ``carry`` all columns of ``docs`` come along, else only the id.
+    ``carry`` all other columns of ``docs`` come along, else only the id.
 
     Texts without words have fingerprint 0 and are linked like others. An id
     that is null counts as the largest; a group without ids has a null
     component_id. Repeated rows are documents of their own.
     """
-    columns = docs.columns if carry else [doc_id]
+    columns = [c for c in docs.columns if c.lower() not in ("fingerprint", "component_id", "first")] if carry else [doc_id]
     named = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.col(doc_id).alias("id"),
                         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("record"))
 
