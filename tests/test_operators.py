@@ -118,10 +118,10 @@ def test_bag_operators(spark):
     distinct = [r["word"] for r in bags.distinct_values(left, "word").collect()]
     assert len(distinct) == 4 and set(distinct) == {"x", "y", "z", None}
     assert bags.union_all(left, right).count() == 9
-    assert {r["word"] for r in bags.intersection(left, right, "word").collect()} == {None, "x"}
+    assert {r["word"] for r in bags.intersection(bags.value_counts(left, right, "word"), "word").collect()} == {None, "x"}
     assert sorted(r["word"] for r in bags.subtract(left, right, "word").collect()) == ["y", "y", "z"]
     assert pair_product(left, right).count() == 18
-    sizes = bags.set_sizes(left, right, "word").first().asDict()
+    sizes = bags.set_sizes(bags.value_counts(left, right, "word")).first().asDict()
     assert sizes == {"distinct_a": 4, "union_all": 9, "intersection": 2, "subtract": 3, "cross_pairs": 18}
 
 

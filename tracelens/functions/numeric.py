@@ -38,10 +38,18 @@ def percentage(numerator: Column, denominator: Column, digits: int = 2) -> Colum
 
 
 def shortest_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text with at least one fraction digit (0.25, 256.0).
+    """A double in the fewest decimal digits that read back as the same number,
+    without an exponent and with at least one fraction digit (0.25, 256.0).
 
-    Magnitudes beyond what decimal(38,18) holds, and NaN or infinities, keep
-    Spark's own text form.
+    Spark's own text has these digits; where it has an exponent, the point is
+    moved by it. NaN and infinities keep Spark's text.
     """
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    return F.coalesce(F.regexp_replace(plain, r"\.$", ".0"), c.cast("string"))
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", ""), "0+$", "")
+    point = F.substring_index(text, "E", -1).try_cast("int") + 1  # digits before the point
+    size = F.length(digits)
+    moved = F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)) \
+        .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size), F.lit(".0"))) \
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
+    return F.when(text.contains("E"), F.concat(sign, moved)).otherwise(text)

@@ -19,6 +19,11 @@ def value_counts(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
                                    F.sum("_in_b").cast("bigint").alias("n_b"))
 
 
+def side_counts(rows: DataFrame, side: str, value: str, a: str = "a", b: str = "b") -> DataFrame:
+    """``value_counts`` of two bags that lie in one table, told apart by column ``side``, in one scan."""
+    return rows.where(F.col(side).isin(a, b)).groupBy(value).agg(F.count_if(F.col(side) == a).alias("n_a"), F.count_if(F.col(side) == b).alias("n_b"))
+
+
 def distinct_values(a: DataFrame, value: str) -> DataFrame:
     """Distinct values of ``a`` (null once)."""
     return a.select(value).distinct()
@@ -29,9 +34,8 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def intersection(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
-    """Distinct values found in both bags."""
-    counts = value_counts(a, b, value)
+def intersection(counts: DataFrame, value: str) -> DataFrame:
+    """Distinct values found in both bags, from their ``value_counts``."""
     return counts.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(value)
 
 
@@ -46,10 +50,9 @@ def subtract(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
     return a.join(known, F.col(value).eqNullSafe(F.col("_known")), "left_anti")
 
 
-def set_sizes(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
+def set_sizes(counts: DataFrame) -> DataFrame:
     """One row: distinct_a, union_all, intersection, subtract and cross_pairs,
-    all from one per-value aggregation (the cross product is counted, not built)."""
-    counts = value_counts(a, b, value)
+    from the ``value_counts`` of two bags (the cross product is counted, not built)."""
     agg = counts.agg(F.count_if(F.col("n_a") > 0).alias("distinct_a"),
                      F.sum("n_a").cast("bigint").alias("_size_a"),
                      F.sum("n_b").cast("bigint").alias("_size_b"),

@@ -21,11 +21,12 @@ def bag_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bag_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bags.union_all(_bag(spark, data_dir, "a"), _bag(spark, data_dir, "b"))
+    """Both bags together, which lie in one table."""
+    return read_table(spark, data_dir, TABLE).where(F.col("side").isin("a", "b")).select("entry_id", "word")
 
 
 def bag_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bags.intersection(_bag(spark, data_dir, "a"), _bag(spark, data_dir, "b"), "word")
+    return bags.intersection(bags.side_counts(read_table(spark, data_dir, TABLE), "side", "word"), "word")
 
 
 def bag_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def bag_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bag_set_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bags.set_sizes(_bag(spark, data_dir, "a"), _bag(spark, data_dir, "b"), "word")
+    return bags.set_sizes(bags.side_counts(read_table(spark, data_dir, TABLE), "side", "word"))
 
 
 def bag_bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5,

@@ -148,12 +148,14 @@ def merge_csv_exports(spark: SparkSession, folders: Sequence[tuple[str, str]]) -
     """Merge CSV exports, given as (source, folder), by column name.
 
     Each export is read by its own header, with types found from its values. An
-    unnamed first column is the row number. Raises ``TypeClashError`` with the
+    unnamed first column is the row number. Columns beyond the known ones follow
+    these, with the types found. Raises ``TypeClashError`` with the
     columns' names if text in one export meets numbers in another.
     """
     exports = [(source, untype_empty_columns(read_csv_layout(spark, folder))) for source, folder in folders]
     merged = merge_exports(exports)
-    return merged.select(SOURCE, *[col(c).cast(kind).alias(c) for c, kind in EXPORT_COLUMNS.items()])
+    others = [col(c) for c in merged.columns if c != SOURCE and c not in EXPORT_COLUMNS]
+    return merged.select(SOURCE, *[col(c).cast(kind).alias(c) for c, kind in EXPORT_COLUMNS.items()], *others)
 
 
 def trace_csv_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

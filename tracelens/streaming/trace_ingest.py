@@ -77,8 +77,7 @@ class TraceIngestJob:
         """Typed values, faults and (with a model) predictions of lines whose file is in ``headers``."""
         assessed = ingest.assess(ingest.with_headers(ingest.earliest_deliveries(lines), headers))
         reason = F.when(F.col("is_header"), F.lit("header")).otherwise(F.col("reason"))
-        judged = assessed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason") != "header", F.col("line")))
-        values = ingest.typed_values(judged, "reason", "line")
+        values = ingest.typed_values(assessed.withColumn("reason", reason), "reason", "line")
         if self.weights is None:
             return values.withColumn("prediction", F.lit(None).cast("double"))
         filled = {f"_f_{c}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in self.weights.features}
@@ -99,7 +98,7 @@ class TraceIngestJob:
         headers = ingest.file_headers(waiting).join(known, "file_name", "left") \
             .select("file_name", "_blocks", F.coalesce("_known", "header").alias("header"))
         parsed = read_batches(spark, self.table("parsed"), PARSED_SCHEMA).unionByName(self.parse(waiting, headers))
-        rank = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("landed_at"))
+        rank = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy("landed_at", "line"))
         return parsed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
     def _rows(self, spark: SparkSession) -> DataFrame:
