@@ -388,7 +388,6 @@ def test_thresholds_rest_on_all_labelled_documents_outside_the_training(spark, m
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1000)], "doc_id long, toxic int")
     counted, settle = [], toxicity.best_threshold
     monkeypatch.setattr(toxicity, "LEARN_DOCUMENTS", 200)
-    monkeypatch.setattr(toxicity, "LEARN_WORDS", 200)
     monkeypatch.setattr(toxicity, "best_threshold", lambda *found: counted.append(int(found[1].sum())) or settle(*found))
     found = toxicity.toxicity_scores(docs, labels).collect()
     held = sum(r.held_out for r in found)

@@ -26,8 +26,8 @@ from tracelens.llm.tables import written
 BUCKETS, SIZE = 1 << 16, 12
 WIDTHS, FILTERS = (1, 2, 3), 6
 EPOCHS, BATCH, RATE = 4, 64, 0.02
-#: Labelled documents to learn from at most, and the words such a document may have.
-LEARN_DOCUMENTS, LEARN_WORDS = 12_000, 5_000
+#: Labelled documents to learn from at most.
+LEARN_DOCUMENTS = 12_000
 #: Documents a word must be in to be learned; others stay neutral.
 LEAST_DOCUMENTS = 3
 #: One in so many labelled documents is never learned from, so that some are left for the
@@ -158,7 +158,8 @@ def learn_languages(model: ToxicityModel, texts: list[np.ndarray], spoken: np.nd
 
 
 def usable(labels: DataFrame) -> DataFrame:
-    return labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    """One label for each document; of several, the toxic one counts."""
+    return labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, pa.Array] | None:
@@ -174,7 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, p
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "toxic", "lang")), words], names=["doc_id", "toxic", "lang", "words"])
 
     rows = (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).filter("text is not null").join(F.broadcast(sample), "doc_id")
-            .mapInArrow(hashed, "doc_id long, toxic int, lang string, words array<int>").filter(F.size("words") <= 2 * LEARN_WORDS))
+            .mapInArrow(hashed, "doc_id long, toxic int, lang string, words array<int>"))
     found = rows.toArrow().sort_by("doc_id")
     toxic, spoken = found["toxic"].to_numpy(), np.array(found["lang"].to_pylist(), str)
     texts = [words.values.to_numpy().reshape(2, -1) for words in found["words"]]
