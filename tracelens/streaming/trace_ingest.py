@@ -11,7 +11,7 @@ of each line the earliest landed delivery counts, of each row number the
 earliest valid line, and waiting lines are parsed by the header that landed
 since. So every result equals the batch ingest over the lines landed so far,
 whatever the batch boundaries and however often the job is stopped and
-restarted, and a batch costs no more when the history is long.
+restarted. A batch reads the headers of all earlier files, but not their lines.
 """
 
 from __future__ import annotations
