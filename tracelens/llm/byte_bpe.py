@@ -1,13 +1,13 @@
 """Byte-level byte-pair encoding and decoding.
 
 A text is cut into pieces by the split pattern and each piece is encoded on
-its own. Instead of replaying merges one at a time, a piece is covered from
-left to right by the longest vocabulary entries that an Aho-Corasick automaton
-finds (bytes mapped one to one to Latin-1 characters). Two neighbouring tokens
-are kept only if merging would really stop at their border; otherwise a
-shorter token is tried, and if none is left the previous token is taken back.
-Every position is given up at most once, so the time is linear in the length
-of a piece, and the ids equal those of the plain merge procedure.
+its own. Instead of replaying merges over a whole piece, an Aho-Corasick
+automaton (bytes mapped one to one to Latin-1 characters) finds all vocabulary
+entries in it, and the piece is covered from left to right, longest entries
+first. Two tokens may be neighbours only if merging their joined bytes gives
+just these two, which is worked out once per pair and remembered. Where nothing
+fits, the last token is taken back. The ids equal those of the plain merge
+procedure, in time linear in the length of a piece.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
+from math import inf
 
 import ahocorasick
 import pyarrow as pa
@@ -64,95 +65,70 @@ class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {i: token for token, i in self.ids.items()}
-        self.lengths = {i: len(token) for i, token in self.tokens.items()}
         self.find_pieces = regex.compile(pattern).findall
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[tuple[int, int], bool] = {}
         self.remembered = PieceMemory(self.encode_piece)
-        self._learn_merges()
-
-    def _learn_merges(self) -> None:
-        """For each token, the two tokens whose merge makes it. Entries that no
-        merge makes are used only for a piece that equals them."""
-        self.parts: dict[int, tuple[int, int]] = {}
-        for i in sorted(self.tokens):
-            token = self.tokens[i]
-            if len(token) == 1:
-                self.parts[i] = (i, i)
-                continue
-            for cut in range(len(token) - 1, 0, -1):
-                left, right = self.ids.get(token[:cut], i), self.ids.get(token[cut:], i)
-                if left < i and right < i and left in self.parts and right in self.parts and self._stays_apart(left, right, i):
-                    self.parts[i] = (left, right)
-                    break
-        self.compatible.clear()
-        self.shorter = {}
+        # Entries that no merge makes are used only for a piece that equals them.
         self.automaton = ahocorasick.Automaton()
-        for i in self.parts:
-            token = self.tokens[i]
-            prefixes = (self.ids.get(token[:n]) for n in range(len(token) - 1, 0, -1))
-            self.shorter[i] = next((p for p in prefixes if p in self.parts), None)
-            self.automaton.add_word(token.decode("latin-1"), i)
+        for token, i in self.ids.items():
+            if self.merge(token) == [token]:
+                self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
 
-    def _stays_apart(self, left: int, right: int, limit: int | None = None) -> bool:
-        """Whether merging keeps a border between two tokens: walking back
-        through their merges, latest first, no pair across the border may have
-        had a merge that would have come earlier (and before ``limit``)."""
-        limit = len(self.tokens) + 256 if limit is None else limit
-        while True:
-            merged = self.ids.get(self.tokens[left] + self.tokens[right])
-            if merged is not None and merged < limit:
-                return False
-            if left > right:
-                undone, left = left, self.parts[left][1]
-                if left != undone:
-                    limit = undone
-                    continue
-                undone, right = right, self.parts[right][0]
-                if right == undone:
-                    return True
-                limit = undone + 1
-            else:
-                undone, right = right, self.parts[right][0]
-                if right != undone:
-                    limit = undone + 1
-                    continue
-                undone, left = left, self.parts[left][1]
-                if left == undone:
-                    return True
-                limit = undone
+    def merge(self, piece: bytes) -> list[bytes]:
+        """The merge procedure itself: join the two neighbours whose joined bytes have the
+        lowest id, leftmost first, until no two make a token. Slow for long pieces."""
+        none, find = inf, self.ids.get
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        joined = [find(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while joined:
+            lowest = min(joined)
+            if lowest == none:
+                break
+            at = joined.index(lowest)
+            parts[at:at + 2] = [self.tokens[lowest]]
+            del joined[at]
+            if at:
+                joined[at - 1] = find(parts[at - 1] + parts[at], none)
+            if at < len(joined):
+                joined[at] = find(parts[at] + parts[at + 1], none)
+        return parts
+
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether two tokens can be neighbours: their joined bytes are encoded as just these two."""
+        known = self.side_by_side.get((left, right))
+        if known is None:
+            if len(self.side_by_side) >= REMEMBERED_PIECES:
+                self.side_by_side.clear()
+            pair = [self.tokens[left], self.tokens[right]]
+            known = self.side_by_side[left, right] = self.merge(b"".join(pair)) == pair
+        return known
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        """Ids of one piece."""
+        """Ids of one piece.
+
+        A row of tokens in which all neighbours fit is the encoding of its
+        bytes, and the only such row. So every place in the piece can be
+        reached in one way at most, and one that was left is never tried again.
+        """
         if piece in self.ids:
             return (self.ids[piece],)
-        longest = [0] * len(piece)
-        for end, i in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - self.lengths[i]] = i  # the last match from a start is the longest
-        found: list[int] = []
-        reachable, at, size = bytearray(b"\x01" * (len(piece) + 1)), 0, len(piece)
-        token: int | None = longest[0]
-        while at < size:
-            end = at + self.lengths[token]
-            if reachable[end] and (not found or self._compatible(found[-1], token)):
-                found.append(token)
-                at = end
-                token = longest[at] if at < size else None
-            elif self.shorter[token] is not None:
-                token = self.shorter[token]
-            else:
-                reachable[at] = 0
-                token = found.pop()
-                at -= self.lengths[token]
-        return tuple(found)
-
-    def _compatible(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) > REMEMBERED_PIECES:
-                self.compatible.clear()
-            known = self.compatible[left, right] = self._stays_apart(left, right)
-        return known
+        untried: list[list[tuple[int, int]]] = [[] for _ in piece]
+        for last, (token, length) in self.automaton.iter(piece.decode("latin-1")):
+            untried[last + 1 - length].append((token, length))  # the longest comes last
+        seen = bytearray(len(piece) + 1)
+        path: list[tuple[int, int]] = []
+        place = 0
+        while place < len(piece):
+            if not untried[place]:
+                place -= path.pop()[1]
+                continue
+            token, length = untried[place].pop()
+            if not seen[place + length] and (not path or self._fit(path[-1][0], token)):
+                path.append((token, length))
+                place += length
+                seen[place] = 1
+        return tuple(token for token, _ in path)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; strings of special tokens are ordinary text."""
