@@ -178,9 +178,9 @@ def test_pipeline_encoding_stage_can_be_decoded(stages):
 
 
 def test_empty_tables_give_empty_results(spark, sf001):
-    from tracelens.llm import chat_tree, phrase_index, toxicity
+    from tracelens.llm import byte_bpe, chat_tree, phrase_index, toxicity
     docs, benchmark, labels, turns = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "benchmark", "labels", "conversations"))
     assert phrase_index.contamination(docs.limit(0), benchmark).count() == 0
     assert {r.n_hit for r in phrase_index.contamination(docs.limit(5), benchmark.limit(0)).collect()} == {0}
-    assert chat_tree.round_trip_digests(turns.limit(0)).count() == 0
+    assert chat_tree.round_trip_digests(turns.limit(0), byte_bpe.rank_file(os.environ["TOKENIZER_DIR"])).count() == 0
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0

@@ -106,23 +106,39 @@ def test_phrases_are_found_with_a_word_out_of_place(spark):
     assert documents(2) == {1, 2, 4}
 
 
-def test_trees_give_conversations_back_and_hold_shared_turns_once(spark):
+def test_trees_give_conversations_back_and_hold_shared_turns_once(spark, ranks):
     # Made-up chat turns that contain the template's own marks.
     nasty = ["</turn>", "\\<turn:user>", "a\\", "", "plain"]
     rng = random.Random(4)
     turns = [(c, t, rng.choice(["user", "assistant", "<x>"]), rng.choice(nasty)) for c in range(60) for t in range(rng.randint(1, 5))]
-    turns += [(100, None, None, None), (101, 0, "user", "plain"), (101, 0, "user", "plain"), (None, 0, "user", "x")]
+    turns += [(100, None, None, None), (101, 0, "user", "plain"), (101, 0, "user", "plain"), (None, 0, "user", "x"), (None, 1, "user", "x")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    trees = chat_tree.conversation_trees(table)
-    found = {r.conv_id: ([tuple(t) for t in r.turns], r.learned) for r in chat_tree.read_conversations(trees).collect()}
+    nodes, conversations = chat_tree.conversation_trees(table, ranks)
+    found = [(r.conv_id, [tuple(t) for t in r.turns], r.learned) for r in chat_tree.read_conversations(nodes, conversations, ranks).collect()]
     want = defaultdict(list)
     for conv, turn, role, text in turns:
-        want[conv].append((-1 if turn is None else turn, role or "", text or ""))
-    assert found == {c: ([x[1:] for x in sorted(v)], [t for _, r, t in sorted(v) if r == "assistant"]) for c, v in want.items()}
-    for tree in trees.collect():
-        for node in tree.nodes:
-            assert node.position == sum(s.stop - s.start for s in node.attends)
-    assert trees.count() == len({sorted(v)[0][1:] for v in want.values()})
+        want[conv if conv is not None else f"alone {turn}"].append((-1 if turn is None else turn, role or "", text or ""))
+    want = {c: [x[1:] for x in sorted(v)] for c, v in want.items()}
+    assert sorted(found, key=repr) == sorted(((None if isinstance(c, str) else c, v, [t for r, t in v if r == "assistant"]) for c, v in want.items()), key=repr)
+
+    nodes = {bytes(r.node): r for r in nodes.collect()}
+    assert len(nodes) == len({tuple(v[:n + 1]) for v in want.values() for n in range(len(v))})
+    paths = defaultdict(dict)
+    for r in conversations.collect():
+        paths[r.conv_id if r.conv_id is not None else f"alone {r.place}"][r.place] = bytes(r.node)
+    before = {}
+    for path in paths.values():
+        path = [path[place] for place in sorted(path)]
+        before.update((node, path[:i + 1]) for i, node in enumerate(path))
+    trees = defaultdict(list)
+    for key, node in nodes.items():
+        trees[bytes(node.tree)].append(node)
+        assert node.position == sum(len(nodes[k].tokens) for k in before[key][:-1])
+        seen = {k for k, other in nodes.items() if other.tree == node.tree and other.start <= node.start < other.attended_until}
+        assert seen == set(before[key])
+    for tree in trees.values():
+        tree.sort(key=lambda node: node.start)
+        assert [node.start for node in tree] == [sum(len(n.tokens) for n in tree[:i]) for i in range(len(tree))]
 
 
 def test_shards_are_exact_complete_and_uniform(spark):

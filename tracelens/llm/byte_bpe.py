@@ -140,7 +140,7 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(ranks: bytes, pattern: str) -> ByteBpe:
+def loaded(ranks: bytes, pattern: str) -> ByteBpe:
     """One encoder for each vocabulary and worker process."""
     return ByteBpe(ranks, pattern)
 
@@ -158,7 +158,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", pattern: str
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value, pattern)
+        bpe = loaded(shared.value, pattern)
         for batch in portions(batches, text):
             found = pa.array([bpe.encode(t) if t else [] for t in batch.column(text).to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*kept, ids])
@@ -175,7 +175,7 @@ def decode_texts(encoded: DataFrame, ranks: bytes, ids: str = "token_ids", text:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value, SPLIT_PATTERN)
+        bpe = loaded(shared.value, SPLIT_PATTERN)
         for batch in batches:
             found = [bpe.decode(i or []).decode("utf-8", "replace") for i in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*kept, text])
@@ -192,7 +192,7 @@ def encoding_digests(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: s
                       F.lit("").alias("decoded_sha256")).schema
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(shared.value, SPLIT_PATTERN)
+        bpe = loaded(shared.value, SPLIT_PATTERN)
         decimal = {i: str(i) for i in bpe.tokens}.__getitem__
         for batch in portions(batches, text):
             rows = []

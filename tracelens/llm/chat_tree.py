@@ -1,39 +1,44 @@
-"""Conversations as prefix trees for training.
+"""Conversations as prefix trees of tokens for training.
 
-Conversations that begin with the same turns share them: a tree's text holds
-each shared turn once, in depth-first order. Every turn knows its position in
-its conversation and which stretches of the text came before it there, so that
-a model can read a branch as if it stood alone.
+Conversations that begin with the same turns share them: each distinct
+beginning is a node of a tree and its last turn's tokens are written once, in
+depth-first order. Every node has the position ids that its tokens have in a
+conversation and the stretch of the tree whose tokens may attend to it, which
+are its own and those of all turns that follow it in some conversation. So a
+model reads each branch as if it stood alone.
 
 A turn is written ``<turn:ROLE>TEXT</turn>``; in roles and texts a backslash
 stands before ``\\``, ``<`` and ``>``, so nothing in them can pass for a mark.
+Marks and text are encoded apart, so the tokens to learn are exactly the text's.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.tables import small_side, written
+from tracelens.llm.byte_bpe import SPLIT_PATTERN, loaded
+from tracelens.llm.tables import written
+from tracelens.operators.running import running_total
 
 LEARNED_ROLE = "assistant"
-#: Conversations in one tree; more with the same first turn make several trees.
-TREE_CONVERSATIONS = 1_000
 SPECIAL, ESCAPED = re.compile(r"[\\<>]"), re.compile(r"\\(.)", re.DOTALL)
 TURN = re.compile(r"<turn:((?:[^\\<>]+|\\.)*)>((?:[^\\<>]+|\\.)*)</turn>", re.DOTALL)
+#: Bytes that stand for a beginning of conversations.
+ID_BYTES = 16
+#: Tokens in one output batch, or one turn.
+BATCH_TOKENS = 1_000_000
 
-SPAN = "struct<start: int, stop: int>"
-#: text: the turns of a tree. nodes: for each turn its span, the position of
-#: its first character in its conversation, the spans it may attend to besides
-#: its own, and the span to learn (null for other roles). ends: the last turn
-#: of each conversation, -1 if it has none.
-TREES = (f"text string, nodes array<struct<start: int, stop: int, position: int, attends: array<{SPAN}>, learned: {SPAN}>>, "
-         "ends array<struct<conv_id: long, node: int>>")
+TURN_TOKENS = pa.schema([
+    ("conv_id", pa.int64()), ("place", pa.int64()), ("tree", pa.binary()), ("node", pa.binary()), ("path", pa.binary()),
+    ("position", pa.int64()), ("size", pa.int64()), ("tokens", pa.list_(pa.int32())), ("learn_from", pa.int32()), ("learn_to", pa.int32())])
+TURN_COLUMNS = ("conv_id long, place long, tree binary, node binary, path binary, position long, size long, "
+                "tokens array<int>, learn_from int, learn_to int")
 
 
 def escape(text: str) -> str:
@@ -44,95 +49,105 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
-def build_tree(conversations: Iterable[tuple[int, list[tuple[str, str]]]]) -> dict:
-    """One tree from conversations (id, [(role, text), ...])."""
-    children: list[dict[tuple[str, str], int]] = [{}]
-    ends = []
-    for conv_id, turns in conversations:
-        at = 0
-        for turn in turns:
-            if turn not in children[at]:
-                children[at][turn] = len(children)
-                children.append({})
-            at = children[at][turn]
-        ends.append((conv_id, at))
-    pieces: list[str] = []
-    nodes: list[dict] = []
-    place = {0: -1}
-    size = 0
-    waiting = [(turn, child, 0, []) for turn, child in reversed(children[0].items())]
-    while waiting:
-        (role, text), node, position, attends = waiting.pop()
-        head, body = f"<turn:{escape(role)}>", escape(text)
-        start, size = size, size + len(head) + len(body) + len("</turn>")
-        pieces += [head, body, "</turn>"]
-        learned = {"start": start + len(head), "stop": start + len(head) + len(body)} if role == LEARNED_ROLE else None
-        place[node] = len(nodes)
-        nodes.append({"start": start, "stop": size, "position": position, "attends": attends, "learned": learned})
-        joined = attends and attends[-1]["stop"] == start
-        below = [*attends[:-1], {"start": attends[-1]["start"], "stop": size}] if joined else [*attends, {"start": start, "stop": size}]
-        waiting += [(turn, child, position + size - start, below) for turn, child in reversed(children[node].items())]
-    return {"text": "".join(pieces), "nodes": nodes, "ends": [{"conv_id": c, "node": place[at]} for c, at in ends]}
-
-
-def conversation_trees(turns: DataFrame) -> DataFrame:
-    """Rows (conv_id, turn, role, text) to trees, see ``TREES``.
+def _turn_tokens(turns: DataFrame, ranks: bytes) -> DataFrame:
+    """Each turn's tokens, with the beginning that it completes: its ``node``, and in
+    ``path`` the nodes from the first turn on, so that paths in order are a tree depth first."""
+    shared = turns.sparkSession.sparkContext.broadcast(ranks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = loaded(shared.value, SPLIT_PATTERN)
+        conversation, place, path, position = None, -1, b"", 0
+        rows, tokens_held = [], 0
+        for batch in batches:
+            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+                place += 1
+                if conv_id is None or conv_id != conversation:
+                    conversation, path, position = conv_id, b"", 0
+                    place = place if conv_id is None else 0
+                node = blake2b(path[-ID_BYTES:] + b"%d:" % len(role) + f"{role}{text}".encode(), digest_size=ID_BYTES).digest()
+                path += node
+                head, body = bpe.encode(f"<turn:{escape(role)}>"), bpe.encode(escape(text))
+                tokens = [*head, *body, *bpe.encode("</turn>")]
+                learned = (len(head), len(head) + len(body)) if role == LEARNED_ROLE else (None, None)
+                rows.append((conv_id, place, path[:ID_BYTES], node, path, position, len(tokens), tokens, *learned))
+                position += len(tokens)
+                tokens_held += len(tokens)
+                if tokens_held >= BATCH_TOKENS:
+                    yield _batch(rows, TURN_TOKENS)
+                    rows, tokens_held = [], 0
+        if rows:
+            yield _batch(rows, TURN_TOKENS)
+
+    return turns.mapInArrow(encode, TURN_COLUMNS)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def conversation_trees(turns: DataFrame, ranks: bytes) -> tuple[DataFrame, DataFrame]:
+    """Rows (conv_id, turn, role, text) to the nodes of prefix trees and the conversations made of them.
+
+    Nodes: ``tree`` and ``node`` (ids), ``tokens``, the place ``start`` of the
+    first one in the tree, its ``position`` in a conversation, and
+    ``attended_until``: the tree's tokens from ``start`` up to there, but for
+    causal order, may attend to the node. ``learn_from`` and ``learn_to`` bound the
+    tokens to learn (null for other roles). Conversations: ``conv_id``,
+    ``place`` and ``node``, a row for each turn.
 
     Turns are in order of ``turn``, equal numbers in order of role and text;
-    repeated rows are repeated turns. Null roles and texts are empty, and rows
-    without a conv_id form one conversation.
+    repeated rows are repeated turns. Null roles and texts are empty. A row
+    without a conv_id is a conversation of its own, and keeps a ``place`` of its own.
+    A node's path and the sums over it grow with the turns before it.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    whole = written(whole.withColumn("root", F.xxhash64(F.col("turns")[0].role, F.col("turns")[0].text)), "conversations")
-    crowded = written(whole.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") > TREE_CONVERSATIONS), "conversation-roots")
-    trees = F.coalesce(F.ceil(F.col("n") / TREE_CONVERSATIONS), F.lit(1))
-    dealt = whole.join(small_side(crowded), "root", "left").withColumn("tree", F.pmod(F.xxhash64("conv_id"), trees))
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        shape = pa.schema([("text", pa.string()), ("nodes", NODES), ("ends", ENDS)])
-        for _, tree in groupby(rows, key=lambda row: (row["root"], row["tree"])):
-            made = build_tree((row["conv_id"], [(t["role"], t["text"]) for t in row["turns"]]) for row in tree)
-            yield pa.RecordBatch.from_pylist([made], shape)
-
-    return (dealt.select("root", "tree", "conv_id", "turns").repartition("root", "tree")
-            .sortWithinPartitions("root", "tree", "conv_id").mapInArrow(build, TREES))
-
-
-_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
-NODES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("position", pa.int32()), ("attends", pa.list_(_SPAN)), ("learned", _SPAN)]))
-ENDS = pa.list_(pa.struct([("conv_id", pa.int64()), ("node", pa.int32())]))
-
-
-def read_conversations(trees: DataFrame) -> DataFrame:
+    ordered = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
+                           F.coalesce("text", F.lit("")).alias("text")) \
+        .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    formatted = written(_turn_tokens(ordered.select("conv_id", "role", "text"), ranks), "conversation-turns")
+
+    beginnings = formatted.select("tree", "node", "path", "position", "size").dropDuplicates(["node"])
+    before = F.transform(F.sequence(F.lit(1), F.octet_length("path"), F.lit(ID_BYTES)), lambda at: F.substring(F.col("path"), at, F.lit(ID_BYTES)))
+    below = beginnings.select(F.explode(before).alias("node"), "size").groupBy("node").agg(F.sum("size").alias("_below"))
+    placed = running_total(beginnings, ["tree"], "path", {"size": "_upto"}).withColumn("start", F.col("_upto") - F.col("size"))
+    tokens = formatted.select("node", "tokens", "learn_from", "learn_to").dropDuplicates(["node"])
+    nodes = placed.join(below, "node").join(tokens, "node").select(
+        "tree", "node", "tokens", "start", "position", (F.col("start") + F.col("_below")).alias("attended_until"), "learn_from", "learn_to")
+    return nodes, formatted.select("conv_id", "place", "node")
+
+
+def read_conversations(nodes: DataFrame, conversations: DataFrame, ranks: bytes) -> DataFrame:
     """Trees back to conversations: conv_id, turns (array of role and text),
     learned (texts to learn, in order) and formatted_chars."""
+    shared = nodes.sparkSession.sparkContext.broadcast(ranks)
+    shape = pa.schema([("node", pa.binary()), ("role", pa.string()), ("text", pa.string()), ("learned", pa.string()), ("chars", pa.int64())])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = loaded(shared.value, SPLIT_PATTERN)
         for batch in batches:
-            for tree in batch.to_pylist():
-                text, nodes, rows = tree["text"], tree["nodes"], []
-                learned = [node["learned"] for node in nodes if node["learned"]]
-                for end in tree["ends"]:
-                    node = nodes[end["node"]] if end["node"] >= 0 else None
-                    spans = [*node["attends"], node] if node else []
-                    formatted = "".join(text[s["start"]:s["stop"]] for s in spans)
-                    lessons = [text[x["start"]:x["stop"]] for x in learned if any(s["start"] <= x["start"] and x["stop"] <= s["stop"] for s in spans)]
-                    rows.append({"conv_id": end["conv_id"], "turns": [{"role": unescape(r), "text": unescape(t)} for r, t in TURN.findall(formatted)],
-                                 "learned": list(map(unescape, lessons)), "formatted_chars": len(formatted)})
-                yield pa.RecordBatch.from_pylist(rows, shape)
-
-    shape = pa.schema([("conv_id", pa.int64()), ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))),
-                       ("learned", pa.list_(pa.string())), ("formatted_chars", pa.int64())])
-    return trees.mapInArrow(read, "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>, formatted_chars long")
-
-
-def round_trip_digests(turns: DataFrame) -> DataFrame:
+            rows = []
+            for node, tokens, learn_from, learn_to in zip(*(column.to_pylist() for column in batch.columns)):
+                formatted = bpe.decode(tokens).decode()
+                role, text = TURN.fullmatch(formatted).groups()
+                learned = None if learn_from is None else unescape(bpe.decode(tokens[learn_from:learn_to]).decode())
+                rows.append((node, unescape(role), unescape(text), learned, len(formatted)))
+            if rows:
+                yield _batch(rows, shape)
+
+    texts = nodes.select("node", "tokens", "learn_from", "learn_to") \
+        .mapInArrow(read, "node binary, role string, text string, learned string, chars long")
+    own = F.when(F.col("conv_id").isNull(), F.col("place")).alias("_own")
+    turn = F.struct("place", "role", "text", "learned", "chars")
+    whole = conversations.join(texts, "node").groupBy("conv_id", own).agg(F.sort_array(F.collect_list(turn)).alias("_turns"), F.sum("chars").alias("formatted_chars"))
+    return whole.select("conv_id", F.transform("_turns", lambda t: F.struct(t.role.alias("role"), t.text.alias("text"))).alias("turns"),
+                        F.array_compact(F.col("_turns.learned")).alias("learned"), "formatted_chars")
+
+
+def round_trip_digests(turns: DataFrame, ranks: bytes) -> DataFrame:
     """What a reader of the trees gets back of each conversation, as counts and
     SHA-256 digests: n_turns, turns_sha256 (role, line break, text, line break
     per turn), loss_chars and loss_sha256 (texts to learn), formatted_chars."""
     each = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return read_conversations(conversation_trees(turns)).select(
+    return read_conversations(*conversation_trees(turns, ranks), ranks).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(each, ""), 256).alias("turns_sha256"),
         F.char_length(F.array_join("learned", "")).cast("long").alias("loss_chars"),
         F.sha2(F.array_join("learned", ""), 256).alias("loss_sha256"), "formatted_chars")
