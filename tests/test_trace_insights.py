@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -17,6 +18,7 @@ from tracelens.functions.numeric import shortest_decimal_text
 from tracelens.operators import ingest
 from tracelens.operators.joint_normal import fill_jointly
 from tracelens.operators.label_history import LabelHistory
+from tracelens.operators.near import count_near
 from tracelens.plans import trace_files, trace_insights, traces
 from tracelens.sources.tables import read_table
 
@@ -179,3 +181,15 @@ def test_doubles_are_written_in_their_fewest_digits(spark):
     for value, text in zip(values, texts):
         assert float(text) == value and "E" not in text and "." in text
         assert text.strip("-").replace(".", "").strip("0") == repr(value).strip("-").split("e")[0].replace(".", "").strip("0")
+
+
+def test_near_rows_are_counted_in_crowded_cells_without_holding_one_side_in_memory(spark):
+    draw = random.Random(3)
+    others = [[float(draw.choice((0, 1, 2, 7)))] * 2 + [draw.randrange(40) / 2, float(draw.randrange(9)), 0.0] for _ in range(900)]
+    others = sorted({tuple(x) for x in others})
+    rows = others[::7] + [(50.0, 50.0, 0.0, 0.0, 0.0)]
+    got = count_near(spark.createDataFrame([(list(x),) for x in rows], "features array<double>"),
+                     spark.createDataFrame([(list(x), i) for i, x in enumerate(others)], "features array<double>, n long"), 5)
+    want = {x: sum(i for i, y in enumerate(others) if all(abs(a - b) <= 1 for a, b in zip(x, y))) for x in rows[:-1]}
+    assert {tuple(r.features): r.near for r in got.collect()} == want
+    assert "Broadcast" not in got._jdf.queryExecution().toString()
