@@ -113,3 +113,14 @@ def test_replayed_batches_count_once(spark, sf001, tmp_path):
     assert got.count() == typed_batch.count()
     assert got.exceptAll(typed_batch.select(*got.columns)).count() == 0
     assert sorted(job.scores(spark).collect()) == once
+
+
+def test_hours_and_late_rows_follow_from_one_stored_pass(spark, tmp_path):
+    captured = datetime(2024, 3, 10, 1, 30)
+    lines = [(1, 1, ",response,n_syscall"), (2, 1, "1,0,5"), (3, 48, "2,0,6"), (4, 49, "3,0,7"), (5, 49, "4,1,7")]
+    rows = [("a.csv", no, captured, captured + timedelta(hours=delay), line) for no, delay, line in lines]
+    job = trace_ingest.TraceIngestJob(str(tmp_path))
+    job.process_batch(spark.createDataFrame(rows, trace_ingest.LINE_SCHEMA), 0)
+    timeliness = spark.createDataFrame(job.timeliness(spark).collect(), "hour timestamp_ntz, response int, rows long, late_rows long")
+    assert [tuple(r) for r in job.hourly(spark, timeliness).collect()] == [(datetime(2024, 3, 10, 1), 0, 2)]
+    assert job.late_rows(spark, timeliness).first()[0] == 2

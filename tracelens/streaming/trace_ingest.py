@@ -122,14 +122,22 @@ class TraceIngestJob:
         delay = F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("landed_at"))
         return delay <= F.lit(int(self.late_after_hours * 3_600_000_000))
 
-    def hourly(self, spark: SparkSession) -> DataFrame:
-        """Rows per hour of capture and label, without those that landed late."""
-        return self._rows(spark).where(self._on_time()).groupBy(
-            start_of_hour(F.col("captured_at")).alias("hour"), ingest.LABEL).agg(F.count(F.lit(1)).alias("rows"))
-
-    def late_rows(self, spark: SparkSession) -> DataFrame:
+    def timeliness(self, spark: SparkSession) -> DataFrame:
+        """Per hour of capture and label, the rows that landed in time and those that landed late."""
+        on_time = self._on_time()
+        return self._rows(spark).groupBy(start_of_hour(F.col("captured_at")).alias("hour"), ingest.LABEL).agg(
+            F.count_if(on_time).alias("rows"), F.count_if(~on_time).alias("late_rows"))
+
+    def hourly(self, spark: SparkSession, timeliness: DataFrame | None = None) -> DataFrame:
+        """Rows per hour of capture and label, without those that landed late. A stored
+        ``timeliness`` saves going through all rows again."""
+        counts = self.timeliness(spark) if timeliness is None else timeliness
+        return counts.where(F.col("rows") > 0).select("hour", ingest.LABEL, "rows")
+
+    def late_rows(self, spark: SparkSession, timeliness: DataFrame | None = None) -> DataFrame:
         """How many rows landed too late for the hourly counts."""
-        return self._rows(spark).agg(F.count_if(~self._on_time()).alias("late_rows"))
+        counts = self.timeliness(spark) if timeliness is None else timeliness
+        return counts.agg(F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"))
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
