@@ -8,6 +8,7 @@ import random
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -139,7 +140,6 @@ def test_label_changes_equal_those_of_all_days_together(spark, sf001):
 
 
 def test_a_day_taken_in_twice_changes_nothing(spark, tmp_path):
-    from datetime import date
     history = LabelHistory(str(tmp_path / "history"))
     first = spark.createDataFrame([("a", 1, 0, 5), ("a", 2, None, 5), ("a", 3, 0, 6)], "file_name string, row_no long, response int, x int")
     second = spark.createDataFrame([("b", 1, 1, 5), ("b", 2, 0, 5)], "file_name string, row_no long, response int, x int")
@@ -193,3 +193,11 @@ def test_near_rows_are_counted_in_crowded_cells_without_holding_one_side_in_memo
     want = {x: sum(i for i, y in enumerate(others) if all(abs(a - b) <= 1 for a, b in zip(x, y))) for x in rows[:-1]}
     assert {tuple(r.features): r.near for r in got.collect()} == want
     assert "Broadcast" not in got._jdf.queryExecution().toString()
+
+
+def test_label_history_stores_features_as_short_digests(spark, tmp_path):
+    history = LabelHistory(str(tmp_path / "history"))
+    rows = spark.createDataFrame([("a", 1, 1, 5), ("a", 2, 0, 5), ("a", 3, 1, 6)], "file_name string, row_no long, response int, x int")
+    history.take_in(date(2026, 3, 1), rows, ["x"])
+    stored = spark.read.parquet(f"{history.folder}/normal")
+    assert {len(r.features) for r in stored.collect()} == {16} and stored.count() == 2

@@ -3,7 +3,9 @@
 An execution recorded as anomalous becomes normal once an identical one has
 been seen as normal. Each day is compared with what is stored instead of
 resolving all days again: its anomalous executions with the features known as
-normal, and earlier anomalous ones with the features that are new today.
+normal, and earlier anomalous ones with the features that are new today. Of
+the stored tables only rows that today's features concern take part in more
+than one join, and features are stored as a digest of 16 bytes.
 
 Tables under the history's folder have one part per day, written once:
 ``executions`` (all of them, with the label they arrived with), ``normal``
@@ -24,8 +26,8 @@ from tracelens.operators.sampling import feature_key
 from tracelens.streaming.batches import committed_attempts, read_batches, write_batch
 
 KEY = StructType().add("file_name", "string").add("row_no", "long")
-EXECUTIONS = StructType([*KEY]).add("response", "integer").add("features", "string").add("arrived_on", "date")
-NORMAL = StructType().add("features", "string")
+EXECUTIONS = StructType([*KEY]).add("response", "integer").add("features", "binary").add("arrived_on", "date")
+NORMAL = StructType().add("features", "binary")
 CHANGES = StructType([*KEY]).add("arrived_on", "date").add("changed_on", "date")
 EPOCH = date(1970, 1, 1)
 
@@ -47,19 +49,19 @@ class LabelHistory:
         done = committed_attempts(spark, f"{self.folder}/changes")
         if any(f"/batch_id={number}/" in path for path in done):
             return
-        today = arrivals.select("file_name", "row_no", "response", F.sha2(feature_key(arrivals, features), 256).alias("features"),
-                                F.lit(day).alias("arrived_on")).persist(StorageLevel.MEMORY_AND_DISK)
-        known = self._read(spark, "normal", NORMAL, before=number)
-        normal = today.where("response = 1").select("features").distinct()
-        new = normal.join(known, "features", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        digest = F.unhex(F.substring(F.sha2(feature_key(arrivals, features), 256), 1, 32))
+        today = arrivals.select("file_name", "row_no", "response", digest.alias("features"), F.lit(day).alias("arrived_on")).persist(StorageLevel.MEMORY_AND_DISK)
+        known = self._read(spark, "normal", NORMAL, before=number).join(
+            today.where("response IN (0, 1)").select("features").distinct(), "features", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        new = today.where("response = 1").select("features").distinct().join(known, "features", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         earlier = self._read(spark, "executions", EXECUTIONS, before=number).where("response = 0").join(new, "features", "left_semi")
         own = today.where("response = 0").join(known.unionByName(new), "features", "left_semi")
         changes = earlier.unionByName(own).select("file_name", "row_no", "arrived_on", F.lit(day).alias("changed_on"))
         write_batch(today, f"{self.folder}/executions", number)
         write_batch(new, f"{self.folder}/normal", number)
         write_batch(changes, f"{self.folder}/changes", number)  # last, so that it marks the day as complete
-        new.unpersist()
-        today.unpersist()
+        for table in (new, known, today):
+            table.unpersist()
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Executions that became normal, with the days of their arrival and change."""
