@@ -142,6 +142,16 @@ def test_drift_is_the_largest_gap_of_cumulative_shares(spark):
     assert got["2024-01-05"].drift is None and got["2024-01-05"].n_delivered == 0
 
 
+def test_delivered_values_are_counted_per_day_not_per_file(spark):
+    typed = spark.createDataFrame([(f"f{i % 50}", i % 3, 0.5) for i in range(600)], "file_name string, n_free int, cpu_ms double")
+    days = spark.createDataFrame([(f"f{i}", f"2024-01-0{i % 2 + 1}") for i in range(50)], "file_name string, capture_day string")
+    counts = trace_files.delivered_value_counts(typed, days, ["n_free", "cpu_ms"])
+    got = {(r.column_name, r.capture_day, r.value): r.n for r in counts.collect()}
+    assert got == {("n_free", f"2024-01-0{d}", v): 100 for d in (1, 2) for v in (0.0, 1.0, 2.0)} | {("cpu_ms", f"2024-01-0{d}", 0.5): 300 for d in (1, 2)}
+    grouped = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert grouped and not any("file_name" in line for line in grouped)
+
+
 def test_csv_exports_keep_types_and_report_clashes(spark, tmp_path):
     header = ",response,n_syscall,n_malloc,n_free,stack_depth,cpu_ms,irq_count,mem_kb,n_lock,ctx_switches,retry_count,page_faults\n"
     (tmp_path / "a.csv").write_text(header + "1,1,5,,,,NaN,,0.1,,,,\n")

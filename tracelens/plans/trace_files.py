@@ -130,6 +130,15 @@ def _value_counts(rows: DataFrame, by: list[str], counters: list[str]) -> DataFr
     return plain.unpivot(by, counters, "column_name", "value").groupBy(*by, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def delivered_value_counts(typed: DataFrame, days: DataFrame, counters: list[str]) -> DataFrame:
+    """How often each counter has each value per capture day, given the day of every file.
+
+    Rows get their day before they are counted, so a task remembers the values of a
+    day, however many files it reads them from.
+    """
+    return _value_counts(typed.join(days, "file_name"), ["capture_day"], counters)
+
+
 def distribution_drift(training: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per counter and capture day, the largest gap between the cumulative shares of
     training and delivered values (the two-sample Kolmogorov-Smirnov statistic).
@@ -168,6 +177,5 @@ def trace_counter_drift(spark: SparkSession, data_dir: str, folder: str | None =
     merged = merged_traces(spark, data_dir)
     counters = feature_columns(merged)
     days = lines.groupBy("file_name").agg(F.min("captured_at").cast("date").alias("capture_day"))
-    per_file = _value_counts(spark.read.parquet(typed_path), ["file_name"], counters)
-    delivered = materialize(per_file.join(days, "file_name").groupBy("column_name", "capture_day", "value").agg(F.sum("n").alias("n")))
-    return distribution_drift(materialize(_value_counts(merged, [], counters)), delivered)
+    delivered = delivered_value_counts(spark.read.parquet(typed_path), days, counters)
+    return distribution_drift(materialize(_value_counts(merged, [], counters)), materialize(delivered))
