@@ -112,3 +112,16 @@ def test_typed_profiles_by_kind_add_up(spark, sf001):
     rates = trace_files.trace_files_conflict_rate(spark, sf001).collect()
     assert sum(r["rows"] for r in rates) == total
     assert all(r["changed"] <= r["in_conflict"] for r in rates)
+
+
+def test_parsed_lines_keep_the_text_of_bad_lines_only(spark):
+    text = [",n_free,cpu_ms,response", "1, 5 ,,1", "2,NA,nan,0", "3,many,1.5,1", "4,1"]
+    lines = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(text)], "file_name string, line_no long, line string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2024-03-10 01:30:00' AS captured_at", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS landed_at")
+    parsed = ingest.parsed_lines(lines)
+    assert {f.dataType.typeName() for f in parsed.schema}.isdisjoint({"array", "map", "struct"})
+    got = {r.line_no: r for r in parsed.collect()}
+    assert [got[i].line for i in range(5)] == [None, None, None, *text[3:]]
+    assert [got[i].reason for i in range(5)] == [None, None, None, "not_numeric", "field_count"]
+    assert (got[1].row_no, got[1].n_free, got[1].cpu_ms, got[1].response, got[1].queue_len) == (1, 5, None, 1, None)
+    assert got[2].n_free is None and got[2].cpu_ms != got[2].cpu_ms

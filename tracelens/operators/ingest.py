@@ -189,9 +189,10 @@ def typed_values(assessed: DataFrame, *extra: str) -> DataFrame:
     and the columns named in ``extra``. Each value is looked up at the position that its
     file's layout gives."""
     def value(name: str) -> Column:
-        pos = F.col(f"_p_{name}")
-        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
-        return F.when(_is_null_token(text), F.lit(None)).otherwise(text).try_cast(column_type(name)).alias(name)
+        text = F.get("fields", F.col(f"_p_{name}") - 1)
+        for token in NULL_TOKENS:
+            text = F.nullif(text, F.lit(token))
+        return text.try_cast(column_type(name)).alias(name)
 
     return assessed.select("file_name", F.col("fields")[0].try_cast("bigint").alias("row_no"), value(LABEL),
                            *[value(c) for c in COUNTERS], "landed_at", "captured_at", "line_no", *extra)
@@ -203,16 +204,26 @@ def first_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_first", first).where(F.col("_first") == 1).drop("_first")
 
 
-def typed_rows(assessed: DataFrame) -> DataFrame:
-    """Valid data lines as typed trace rows, one per (file_name, row_no)."""
-    valid = assessed.where(~F.col("is_header") & F.col("reason").isNull())
-    return first_rows(typed_values(valid)).select("file_name", "row_no", LABEL, *COUNTERS, "landed_at")
+def is_valid() -> Column:
+    """Whether an assessed line is a valid data line."""
+    return ~F.col("is_header") & F.col("reason").isNull()
+
+
+def typed_rows(values: DataFrame) -> DataFrame:
+    """Typed trace rows from the ``typed_values`` of valid data lines, one per (file_name, row_no)."""
+    return first_rows(values).select("file_name", "row_no", LABEL, *COUNTERS, "landed_at")
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line's typed values and assessment; its text is kept only if it is bad."""
+    assessed = assessed_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return typed_values(assessed, "is_header", "reason", "line")
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(typed, quarantined)`` from delivered lines."""
     assessed = assessed_lines(lines)
-    return typed_rows(assessed), quarantine(assessed)
+    return typed_rows(typed_values(assessed.where(is_valid()))), quarantine(assessed)
 
 
 def layout_catalog(lines: DataFrame) -> DataFrame:

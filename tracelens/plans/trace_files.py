@@ -30,11 +30,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ingest(spark: SparkSession, lines: DataFrame, folder: str) -> tuple[str, str]:
     """Parse delivered lines and write ``<folder>/typed`` and ``<folder>/quarantine``
     (Parquet; fails if they exist). Returns the two paths."""
-    assessed = ingest.assessed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     typed_path, quarantine_path = f"{folder}/typed", f"{folder}/quarantine"
-    ingest.typed_rows(assessed).write.mode("errorifexists").parquet(typed_path)
-    ingest.quarantine(assessed).write.mode("errorifexists").parquet(quarantine_path)
-    assessed.unpersist()
+    ingest.typed_rows(parsed.where(ingest.is_valid())).write.mode("errorifexists").parquet(typed_path)
+    ingest.quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    parsed.unpersist()
     return typed_path, quarantine_path
 
 
