@@ -286,6 +286,17 @@ def test_lines_of_the_nearest_page_go_unless_an_article_is_marked(spark):
     assert texts == {1: "First", 2: "Second", 3: "Head\nSite line", 4: "", 5: ""}
 
 
+def test_menus_inside_marked_articles_are_found_by_comparison(spark):
+    # Made-up pages: the menu and the links under the text carry no telling markup.
+    page = """<article><div><a href='/'>Home</a> <a href='/n'>News</a></div><h1><a href='/h'>Harbour</a></h1><p>{0}</p><p>Same words</p>
+<div><a href='/{0}'>{0} again</a></div><div><a href='/s'>Tell a friend</a></div></article><p>outside"""
+    pages = [(i, f"http://{host}.org/{i}", page.format(text)) for i, host, text in ((1, "a", "One"), (2, "a", "Two"), (2, "a", "Two"), (3, "b", "Three"))]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    own = {i: f"Harbour\n{text}\nSame words\n{text} again" for i, text in ((1, "One"), (2, "Two"))}
+    alone = "Home News\nHarbour\nThree\nSame words\nThree again\nTell a friend"
+    assert sorted((r.page_id, r.text) for r in found) == [(1, own[1]), (2, own[2]), (2, own[2]), (3, alone)]
+
+
 def test_copies_of_a_page_leave_its_text(spark):
     story = "A long story about the harbour and its ships, told on one line. " * 3
     pages = [(i, f"http://a.org/x?capture={i}", PAGE.format(shared="Site line", own=f"{story}</div><div>{i}")) for i in range(3)]
@@ -295,6 +306,26 @@ def test_copies_of_a_page_leave_its_text(spark):
     assert texts == {i: f"{story.strip()}\n{i}" for i in range(3)} | {3: "Other", 4: "Alone", 5: "Alone"}
 
 
+def test_neighbours_are_found_across_ranges_and_copies(spark):
+    rng = random.Random(21)
+    pages = [(host, f"{i:03}", rng.choice("abc") if i % 40 > 12 else "a") for host in "xyz" for i in range({"x": 120, "y": 1, "z": 30}[host])]
+    marks = F.array(F.struct(F.xxhash64("text").alias("hash"), F.lit(9).alias("size")))
+    table = spark.createDataFrame(pages, "host string, path string, text string").select("host", F.struct("path").alias("key"), marks.alias("marks"), "text")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {(r.host, r.key.path): (r.before and r.before.path, r.after and r.after.path) for r in main_text.nearest_pages(table).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for host, path, text in pages:
+        different = [p for h, p, t in pages if h == host and t != text]
+        assert found[host, path] == (max((p for p in different if p < path), default=None), min((p for p in different if p > path), default=None))
+    assert len(found) == len(pages)
+
+
 def test_page_texts_do_not_depend_on_partitions(spark):
     pages = [(i, f"http://a.org/view.php?id={i}", PAGE.format(shared="Site line", own=f"Own text {i}: {'word%d ' % i * 9}")) for i in range(41)]
     pages += [(100 + i, "http://a.org/view.php?id=7", None) for i in range(3)]
