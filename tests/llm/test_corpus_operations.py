@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -52,6 +53,16 @@ def test_token_ids_equal_those_of_the_merge_procedure(ranks):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_remembered_pieces_take_little_memory():
+    tracemalloc.start()
+    remembered = byte_bpe.PieceMemory(tuple)
+    for i in range(390_000):
+        assert remembered[f" piece{i}"]  # made-up words, all different
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+
+
 def test_encoded_tables_decode_to_their_texts(spark, ranks):
     rows = [(1, "a b", 5), (1, "a b", 5), (None, None, None), (3, "", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")

@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces remembered by a worker; the memory is emptied when full, which only costs time.
-REMEMBERED_PIECES = 400_000
+#: Pieces, and pairs of tokens, remembered by a worker. What is forgotten only costs time;
+#: what is kept occupies the worker's memory also while it waits for its next task.
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 200_000, 400_000
 REMEMBERED_PIECE_CHARS = 64
-#: Characters of text per output batch, so that long texts don't pile up.
-BATCH_CHARS = 4_000_000
+#: Bytes of text per output batch, so that texts and their ids don't pile up.
+BATCH_CHARS = 1_000_000
 
 
 def rank_file(path: str) -> bytes:
@@ -66,7 +67,7 @@ class ByteBpe:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {i: token for token, i in self.ids.items()}
         self.find_pieces = regex.compile(pattern).findall
-        self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[int, bool] = {}
         self.remembered = PieceMemory(self.encode_piece)
         # Entries that no merge makes are used only for a piece that equals them.
         self.automaton = ahocorasick.Automaton()
@@ -96,12 +97,13 @@ class ByteBpe:
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether two tokens can be neighbours: their joined bytes are encoded as just these two."""
-        known = self.side_by_side.get((left, right))
+        both = left << 32 | right  # takes less memory than a tuple
+        known = self.side_by_side.get(both)
         if known is None:
-            if len(self.side_by_side) >= REMEMBERED_PIECES:
+            if len(self.side_by_side) >= REMEMBERED_PAIRS:
                 self.side_by_side.clear()
             pair = [self.tokens[left], self.tokens[right]]
-            known = self.side_by_side[left, right] = self.merge(b"".join(pair)) == pair
+            known = self.side_by_side[both] = self.merge(b"".join(pair)) == pair
         return known
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
